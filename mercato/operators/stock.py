@@ -30,6 +30,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import checkpoint_dir
+
 # Ship the fold by value, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -130,6 +132,10 @@ def allocate(
         df = df.withColumn("_takes", F.col("_static").isNull())
     df = df.withColumn("_q", F.when(F.col("_takes"), F.col(quantity).cast("bigint")).otherwise(F.lit(0)))
     df = _bucketed_prefix(df, part, order, "_q", "_takes")
+    # Both branches below read the scanned lines; a reliable checkpoint (shared checkpoint folder)
+    # computes them once and survives a lost executor.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     safe = F.coalesce(F.col("_max_incl") <= F.col(opening).cast("bigint"), F.lit(True))
 
     remaining = F.col(opening).cast("bigint") - F.col("_before")

@@ -84,11 +84,13 @@ def ingest_categories(spark: SparkSession, root: str) -> DataFrame:
 DELETED_CATEGORY = "Toys & Kids"
 
 
-def nullify_references(spark: SparkSession, root: str, category: str = DELETED_CATEGORY) -> DataFrame:
-    """Delete one category; its child categories become roots (set-null key rule)."""
+def nullify_references(spark: SparkSession, root: str, category: str = DELETED_CATEGORY,
+                       out: str | None = None) -> DataFrame:
+    """Delete one category; its child categories become roots (set-null key rule). With
+    ``out``, the new categories table is written there as a snapshot version."""
     m = Market(spark, root)
     c = m.feeds.firsts("categories")
-    return (
+    result = (
         c.filter(~matches("category_name", category))
         .withColumn("parent_category_name",
                     F.when(F.coalesce(matches("parent_category_name", category), F.lit(False)),
@@ -96,3 +98,8 @@ def nullify_references(spark: SparkSession, root: str, category: str = DELETED_C
         .select("category_name", "parent_category_name")
         .orderBy("category_name")
     )
+    if out:
+        from mercato.sources import snapshot
+
+        snapshot.write_version(spark, {"categories": result}, out)
+    return result

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import key
 from mercato.plans.market import Market, matches
+from mercato.sources import snapshot
 from mercato.sources.feeds import KEYS
 
 # Feeds audited for repeated business keys.
@@ -177,11 +178,14 @@ def cascade_delete_split(m: Market, country: str) -> dict[str, tuple[DataFrame,
     return {t: (df.join(g, cond, "left_anti"), df.join(g, cond, "left_semi")) for t, (df, g, cond) in plan.items()}
 
 
-def cascade_delete(spark: SparkSession, root: str, country: str = DELETE_COUNTRY) -> DataFrame:
+def cascade_delete(spark: SparkSession, root: str, country: str = DELETE_COUNTRY, out: str | None = None) -> DataFrame:
     """Rows removed per table by deleting the unblocked merchants of ``country`` with all their
-    cascading descendants."""
+    cascading descendants. With ``out``, the four tables without the removed rows are written
+    there as a new snapshot version."""
     m = Market(spark, root)
     split = cascade_delete_split(m, country)
+    if out:
+        snapshot.write_version(spark, {t: kept for t, (kept, _) in split.items()}, out)
     frames = [
         removed.agg(F.count(F.lit(1)).cast("bigint").alias("removed")).select(F.lit(t).alias("table_name"), "removed")
         for t, (_, removed) in split.items()
@@ -219,10 +223,15 @@ def cascade_key_update_tables(m: Market, old: str, new: str) -> dict[str, DataFr
     }
 
 
-def cascade_key_update(spark: SparkSession, root: str, old: str = RENAME_FROM, new: str = RENAME_TO) -> DataFrame:
-    """Rows given the new name per (table, column) when a country key is renamed."""
+def cascade_key_update(spark: SparkSession, root: str, old: str = RENAME_FROM, new: str = RENAME_TO,
+                       out: str | None = None) -> DataFrame:
+    """Rows given the new name per (table, column) when a country key is renamed. With ``out``,
+    the rewritten tables are written there as a new snapshot version; priced order lines are not
+    touched (they carry their currency and converted price)."""
     m = Market(spark, root)
     t = cascade_key_update_tables(m, old, new)
+    if out:
+        snapshot.write_version(spark, {name: df.drop("_rewritten") for name, df in t.items()}, out)
     cols = {"country_currency": "country_name", "shoppers": "country_name", "merchants": "country_name",
             "shop_orders": "shipping_country_name"}
     frames = [
@@ -231,3 +240,15 @@ def cascade_key_update(spark: SparkSession, root: str, old: str = RENAME_FROM, n
         for name, col in cols.items()
     ]
     return _union(frames).orderBy("table_name", "column_name")
+
+
+def rewrite_keys(child: DataFrame, column: str, resolved: DataFrame) -> DataFrame:
+    """Rewrite ``child[column]`` to the parent's spelling using ``resolve_keys`` rows of that
+    column (``value`` -> ``resolved``); after this, joins on the column can use plain equality.
+    The mapping holds one row per distinct misspelt value, so it is joined on the raw string."""
+    m = resolved.select(F.col("value").alias("_from"), F.col("resolved").alias("_to"))
+    return (
+        child.join(m, child[column] == F.col("_from"), "left")
+        .withColumn(column, F.coalesce(F.col("_to"), F.col(column)))
+        .drop("_from", "_to")
+    )

@@ -244,3 +244,43 @@ def top_selling_variants(spark: SparkSession, root: str, k: int = 20) -> DataFra
         .select(F.col("v_stock_control_unit").alias("stock_control_unit"),
                 F.col("p_product_sku").alias("product_sku"), "units", "lines")
     )
+
+
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC order day and buyer currency: orders, sold lines, units and customer spend.
+
+    Days and currencies are few, so the aggregate combines map-side; the distinct order count is
+    a two-level aggregate keyed by (day, currency, order).
+    """
+    from mercato.functions.dates import utc_day
+
+    m = Market(spark, root)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), utc_day(F.col("o_created_at")).cast("int"))
+    return (
+        m.sold.groupBy(day.alias("order_day"), F.col("customer_currency").alias("currency"))
+        .agg(F.count_distinct("o_order_code").alias("orders"), F.count(F.lit(1)).alias("lines"),
+             F.sum("quantity").cast("bigint").alias("units"), F.sum("spend").cast(MONEY).alias("spend"))
+        .orderBy("order_day", "currency")
+    )
+
+
+def vendor_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant and vendor currency: what is owed for delivered orders paid without refund.
+
+    Sold lines count when their order's shipment (final state) is delivered and its accepted
+    payment has a zero refund; the payout is the vendor-currency revenue of those lines. Both
+    conditions are semi joins on the order key, so no line is duplicated.
+    """
+    m = Market(spark, root)
+    delivered = m.shipments.filter(F.col("delivered_at").isNotNull()).select(F.col("order_code").alias("_d"))
+    paid = m.accepted_payments.filter(F.col("refund_amount") == 0).select(F.col("o_order_code").alias("_p"))
+    lines = (
+        m.sold.join(delivered, key("o_order_code") == key("_d"), "left_semi")
+        .join(paid, F.col("o_order_code") == F.col("_p"), "left_semi")
+    )
+    return (
+        lines.groupBy(F.col("m_vendor_name").alias("vendor_name"), F.col("from_currency").alias("currency"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+             F.sum("vendor_revenue").cast(MONEY).alias("payout"))
+        .orderBy(F.col("payout").desc(), "vendor_name")
+    )

@@ -24,7 +24,7 @@ priced AS (
          pv.stock_control_unit AS v_scu, pv.price, pv.stock_number,
          p.product_sku AS p_sku, p.title, p.category_name, p.brand_name,
          v.vendor_name AS m_vendor, v.country_name AS m_country,
-         o.order_code AS o_code, o.shipping_country_name, o.total_amount AS o_total,
+         o.order_code AS o_code, o.shipping_country_name, o.total_amount AS o_total, o.created_at AS o_created,
          u.email AS u_email, u.full_name, u.country_name AS u_country, u.ingest_seq AS u_seq,
          fc.currency_code AS from_cur, tc.currency_code AS to_cur, tc.country_name AS to_country,
          fx.rate,
@@ -155,6 +155,14 @@ FROM o LEFT JOIN t ON o.order_code = t.o_code
 
 APPROX_VENDOR_REACH_SQL = VENDOR_CUSTOMER_REACH_SQL
 
+DAILY_SALES_SQL = SOLD_LINES + """
+SELECT DATE '1970-01-01' + CAST(floor(epoch(o_created) / 86400) AS INTEGER) AS order_day,
+       customer_currency AS currency, CAST(count(DISTINCT o_code) AS BIGINT) AS orders,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(spend) AS DECIMAL(22,2)) AS spend
+FROM sold GROUP BY 1, 2
+"""
+
 
 def inline_text_keys(sql: str) -> str:
     """Expand ``tk(x)`` into the folding expression, for engines run without the macro."""
@@ -181,4 +189,5 @@ REFERENCE_SQL = {
     "top_selling_variants": TOP_SELLING_VARIANTS_SQL,
     "refresh_total_sold": REFRESH_TOTAL_SOLD_SQL,
     "refresh_order_totals": REFRESH_ORDER_TOTALS_SQL,
+    "daily_sales": DAILY_SALES_SQL,
 }

@@ -47,3 +47,14 @@ def read_table(spark: SparkSession, root: str, version: str, name: str) -> DataF
 def latest_version(spark: SparkSession, root: str) -> str | None:
     row = complete_versions(spark, root).agg(F.max("version")).first()
     return row[0] if row else None
+
+
+def write_version(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: str | None = None) -> str:
+    """Write ``tables`` as one new complete version under ``root`` (marker last); returns it."""
+    import uuid
+
+    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6]
+    for name, df in tables.items():
+        write_table(df, root, version, name)
+    mark_complete(spark, root, version, list(tables))
+    return version

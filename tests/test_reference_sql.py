@@ -26,6 +26,7 @@ JOBS = {
     "top_selling_variants": sales.top_selling_variants,
     "refresh_total_sold": catalog.refresh_total_sold,
     "refresh_order_totals": catalog.refresh_order_totals,
+    "daily_sales": sales.daily_sales,
 }
 
 

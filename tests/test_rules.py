@@ -157,3 +157,31 @@ def test_branded_reports_exclude_unbranded(spark, tmp_path):
     root = write_market(spark, str(tmp_path))
     brands = rows(catalog.brand_inventory_value(spark, root), "brand_name")
     assert brands == [("Glow",)]
+
+
+def test_intake_publishes_accepted_rows_with_ids(spark, tmp_path):
+    base = ("h", dt.date(1990, 1, 1), None, "Dünmark", ts(1))
+    shoppers = [("a@example.com", "A", *base, 17, "[]", 5), ("b@example.com", "B", *base, 30, "[]", 9),
+                ("c@example.com", "C", *base, 30, "[]", 12)]
+    root = write_market(spark, str(tmp_path / "in"), shoppers=shoppers)
+    out = str(tmp_path / "out")
+    ingest.ingest_shoppers(spark, root, out=out)
+    from mercato.sources import snapshot
+
+    version = snapshot.latest_version(spark, out)
+    users = rows(snapshot.read_table(spark, out, version, "users"), "user_id", "email")
+    assert users == [(1, "b@example.com"), (2, "c@example.com")]
+    assert rows(snapshot.read_table(spark, out, version, "quarantine"), "ingest_seq", "rule") == [(5, "underage")]
+
+
+def test_strict_mode_refuses_the_whole_batch(spark, tmp_path):
+    lines = BASE["order_lines"] + [("ORD-2", "SCU-1", 99, D("0"), "USD", D("0"), None, ts(3, 15), 3)]
+    root = write_market(spark, str(tmp_path / "in"), order_lines=lines)
+    out = str(tmp_path / "out")
+    ingest.ingest_order_lines(spark, root, out=out, mode="strict")
+    from mercato.sources import snapshot
+
+    version = snapshot.latest_version(spark, out)
+    tables = snapshot.complete_versions(spark, out).first()["tables"].split(",")
+    assert tables == ["quarantine"]
+    assert rows(snapshot.read_table(spark, out, version, "quarantine"), "ingest_seq", "rule") == [(3, "no_stock")]
