@@ -44,3 +44,29 @@ def char_len(c: str | Column) -> Column:
     """Length in characters, as the declared string lengths count."""
     col = F.col(c) if isinstance(c, str) else c
     return F.char_length(col)
+
+
+def key_join(left, right, pairs: list[tuple[str, str]], how: str = "inner", broadcast_right: bool = False):
+    """Join on text keys: ``pairs`` of (left column, right column) compared as text keys.
+
+    The collated keys are first materialised as columns, which lets the planner join on their
+    binary collation keys: hash partitioning and hash or broadcast joins, instead of a sort-merge
+    join that compares strings with the collator. ``broadcast_right`` marks a right side of
+    proven small size (a reference table) for broadcasting. Helper columns are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    n = len(pairs)
+    lk = [f"_jl{i}" for i in range(n)]
+    rk = [f"_jr{i}" for i in range(n)]
+    lhs = left.withColumns({lk[i]: key(a) for i, (a, _) in enumerate(pairs)})
+    rhs = right.withColumns({rk[i]: key(b) for i, (_, b) in enumerate(pairs)})
+    if broadcast_right:
+        rhs = F.broadcast(rhs)
+    cond = None
+    for a, b in zip(lk, rk):
+        c = F.col(a) == F.col(b)
+        cond = c if cond is None else cond & c
+    out = lhs.join(rhs, cond, how)
+    drop = lk if how in ("left_semi", "semi", "left_anti", "anti") else lk + rk
+    return out.drop(*drop)

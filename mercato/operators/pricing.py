@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.text import key
+from mercato.functions.text import key, key_join
 from mercato.sources.feeds import Feeds
 
 
@@ -48,10 +48,10 @@ def variant_dim(feeds: Feeds) -> DataFrame:
     p = prefixed(feeds.firsts("products"), "p_")
     m = prefixed(feeds.firsts("merchants"), "m_")
     cc = currencies(feeds, "f_")
+    vp = key_join(v, p, [("v_product_sku", "p_product_sku")], "left")
+    vpm = key_join(vp, m, [("p_vendor_name", "m_vendor_name")], "left")
     return (
-        v.join(p, key("v_product_sku") == key("p_product_sku"), "left")
-        .join(m, key("p_vendor_name") == key("m_vendor_name"), "left")
-        .join(cc, key("m_country_name") == key("f_cc_country"), "left")
+        key_join(vpm, cc, [("m_country_name", "f_cc_country")], "left", broadcast_right=True)
         .withColumnRenamed("f_currency", "from_currency")
         .withColumnRenamed("f_cc_country", "from_country")
     )
@@ -63,9 +63,9 @@ def order_dim(feeds: Feeds) -> DataFrame:
     o = prefixed(feeds.firsts("shop_orders"), "o_")
     u = prefixed(feeds.firsts("shoppers"), "u_")
     cc = currencies(feeds, "t_")
+    ou = key_join(o, u, [("o_user_email", "u_email")], "left")
     return (
-        o.join(u, key("o_user_email") == key("u_email"), "left")
-        .join(cc, key("u_country_name") == key("t_cc_country"), "left")
+        key_join(ou, cc, [("u_country_name", "t_cc_country")], "left", broadcast_right=True)
         .withColumnRenamed("t_currency", "to_currency")
         .withColumnRenamed("t_cc_country", "to_country")
     )
@@ -101,15 +101,10 @@ def convert(price: Column, rate: Column) -> Column:
 def attach_prices(lines: DataFrame, vdim: DataFrame, odim: DataFrame, fx: DataFrame) -> DataFrame:
     """Join lines (``order_code``, ``stock_control_unit``) to both dimensions and the rate, and
     add ``status``, ``unit_price``, ``customer_currency``, ``unit_price_customer``."""
-    joined = (
-        lines.join(vdim, key("stock_control_unit") == key("v_stock_control_unit"), "left")
-        .join(odim, key("order_code") == key("o_order_code"), "left")
-        .join(
-            fx,
-            (key("from_currency") == key("fx_from")) & (key("to_currency") == key("fx_to")),
-            "left",
-        )
-    )
+    joined = key_join(lines, vdim, [("stock_control_unit", "v_stock_control_unit")], "left")
+    joined = key_join(joined, odim, [("order_code", "o_order_code")], "left")
+    joined = key_join(joined, fx, [("from_currency", "fx_from"), ("to_currency", "fx_to")], "left",
+                      broadcast_right=True)
     status = price_status(
         F.col("v_stock_control_unit"), F.col("p_product_sku"), F.col("m_vendor_name"),
         F.col("from_currency"), F.col("o_order_code"), F.col("u_email"), F.col("to_currency"),
