@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.text import contains_ci_ai, key
+from mercato.functions.text import contains_ci_ai, key, key_join
 from mercato.plans.market import Market
 
 
 def _known_merchant(m: Market, products: DataFrame) -> DataFrame:
     vendors = m.feeds.firsts("merchants").select(F.col("vendor_name").alias("_m_vendor"))
-    return products.join(vendors, key("vendor_name") == key("_m_vendor"), "left_semi")
+    return key_join(products, vendors, [("vendor_name", "_m_vendor")], "left_semi")
 
 
 def refresh_total_sold(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def _branded_variants(m: Market) -> DataFrame:
     p = _known_merchant(m, m.product_totals.filter(F.col("brand_name").isNotNull()))
     p = p.select(F.col("product_sku").alias("_sku"), "brand_name", "vendor_name", "total_sold",
                  F.col("ingest_seq").alias("_p_seq"))
-    return m.closing_stock.join(p, key("product_sku") == key("_sku"))
+    return key_join(m.closing_stock, p, [("product_sku", "_sku")])
 
 
 def stock_alerts(spark: SparkSession, root: str, max_stock: int = 10) -> DataFrame:
@@ -60,7 +60,7 @@ def brand_inventory_value(spark: SparkSession, root: str) -> DataFrame:
     m = Market(spark, root)
     p = m.feeds.firsts("products").filter(F.col("brand_name").isNotNull()).select(
         F.col("product_sku").alias("_sku"), "brand_name", F.col("ingest_seq").alias("_p_seq"))
-    v = m.closing_stock.join(p, key("product_sku") == key("_sku"))
+    v = key_join(m.closing_stock, p, [("product_sku", "_sku")])
     return (
         v.groupBy(key("brand_name").alias("_b"))
         .agg(F.min_by("brand_name", "_p_seq").alias("brand_name"),
@@ -75,7 +75,7 @@ def dead_stock_brands(spark: SparkSession, root: str, above: int = 100) -> DataF
     m = Market(spark, root)
     p = m.product_totals.filter(F.col("brand_name").isNotNull() & (F.col("total_sold") == 0)).select(
         F.col("product_sku").alias("_sku"), "brand_name", F.col("ingest_seq").alias("_p_seq"))
-    v = m.feeds.firsts("product_variants").join(p, key("product_sku") == key("_sku"))
+    v = key_join(m.feeds.firsts("product_variants"), p, [("product_sku", "_sku")])
     return (
         v.groupBy(key("brand_name").alias("_b"))
         .agg(F.min_by("brand_name", "_p_seq").alias("brand_name"),
@@ -134,7 +134,7 @@ def variants_above_category_average(spark: SparkSession, root: str) -> DataFrame
     """
     m = Market(spark, root)
     p = m.feeds.firsts("products").select(F.col("product_sku").alias("_sku"), "title", "category_name")
-    v = m.feeds.firsts("product_variants").join(p, key("product_sku") == key("_sku"))
+    v = key_join(m.feeds.firsts("product_variants"), p, [("product_sku", "_sku")])
     per = v.groupBy(key("category_name").alias("_ck")).agg(
         F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_n"))
     return (
@@ -152,7 +152,7 @@ def never_ordered_products(spark: SparkSession, root: str) -> DataFrame:
     has_variant = m.feeds.firsts("product_variants").select(F.col("product_sku").alias("_v_sku"))
     sold = m.sold.select(F.col("p_product_sku").alias("_s_sku")).distinct()
     return (
-        p.join(has_variant, key("product_sku") == key("_v_sku"), "left_semi")
+        key_join(p, has_variant, [("product_sku", "_v_sku")], "left_semi")
         .join(sold, F.col("product_sku") == F.col("_s_sku"), "left_anti")
         .select("product_sku")
         .orderBy("product_sku")

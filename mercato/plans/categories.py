@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.text import key
+from mercato.functions.text import key, key_join
 from mercato.operators.tree import walk_to_root
 from mercato.plans.market import Market, matches
 
@@ -30,7 +30,7 @@ def root_category_sales(spark: SparkSession, root: str) -> DataFrame:
     tree = F.broadcast(paths(m).filter(F.col("status") != "cycle").select(
         F.col("category_name").alias("_cat"), "root_name"))
     return (
-        m.sold.join(tree, key("p_category_name") == key("_cat"))
+        key_join(m.sold, tree, [("p_category_name", "_cat")], broadcast_right=True)
         .groupBy("root_name")
         .agg(F.sum("quantity").cast("bigint").alias("units"),
              F.sum("vendor_revenue").cast("decimal(22,2)").alias("revenue"))

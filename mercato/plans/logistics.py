@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import day_boundaries
-from mercato.functions.text import fold_label, key
+from mercato.functions.text import fold_label, key, key_join
 from mercato.plans.market import Market
 from mercato.sources.feeds import Feeds
 
@@ -38,7 +38,7 @@ def shipment_events(feeds: Feeds) -> ShipmentEvents:
     w_track = Window.partitionBy(key("tracking_number"))
     ev = ev.withColumn("_first_seq", F.min("ingest_seq").over(w_track))
     ev = ev.withColumn("_is_insert", F.col("ingest_seq") == F.col("_first_seq"))
-    ev = ev.join(orders, key("order_code") == key("_o_code"), "left")
+    ev = key_join(ev, orders, [("order_code", "_o_code")], "left")
 
     after_delivered = F.coalesce(F.col("shipped_at") > F.col("delivered_at"), F.lit(False))
     before_order = F.coalesce(F.col("shipped_at") < F.col("_o_created"), F.lit(False))
@@ -173,7 +173,7 @@ def slow_carrier_ratings(spark: SparkSession, root: str, above_days: int = 5) ->
     m = Market(spark, root)
     ship = m.shipments.select(F.col("order_code").alias("_s_order"), fold_label("carrier_name").alias("carrier"),
                               "shipped_at", "delivered_at")
-    lines = m.sold.join(ship, key("o_order_code") == key("_s_order"))
+    lines = key_join(m.sold, ship, [("o_order_code", "_s_order")])
     both = F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull()
     days = day_boundaries(F.col("shipped_at"), F.col("delivered_at")).cast("bigint")
     per_line = lines.groupBy(F.col("p_product_sku").alias("sku"), "carrier").agg(

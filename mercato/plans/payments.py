@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.text import char_len, fold_label, key
+from mercato.functions.text import char_len, fold_label, key, key_join
 from mercato.plans.market import Market
 
 METHOD_MAX_LEN = 30
@@ -25,7 +25,7 @@ def check_payments(m: Market) -> DataFrame:
     totals = m.order_spend.select(F.col("o_order_code").alias("_order"),
                                   F.col("calc_total").cast("decimal(12,2)").alias("amount"),
                                   F.col("order_currency").alias("currency"))
-    j = p.join(totals, key("order_code") == key("_order"), "left")
+    j = key_join(p, totals, [("order_code", "_order")], "left")
     refund = F.col("refund_amount")
     static = (
         F.when(F.col("_order").isNull(), "no_lines")
@@ -107,7 +107,7 @@ def refunded_low_rating_orders(spark: SparkSession, root: str, below: int = 3) -
         "o_order_code", "o_user_email", "m_vendor_name", "refund_amount")
     low = m.accepted_reviews.filter(F.col("rating") < below).select(F.col("user_email").alias("_r_email"), "rating")
     return (
-        lines.join(low, key("o_user_email") == key("_r_email"))
+        key_join(lines, low, [("o_user_email", "_r_email")])
         .select(F.col("o_order_code").alias("order_code"), F.col("m_vendor_name").alias("vendor_name"),
                 "refund_amount", "rating")
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.text import key
+from mercato.functions.text import key, key_join
 from mercato.plans.market import Market
 
 
@@ -24,7 +24,7 @@ def purchases(m: Market) -> DataFrame:
         F.col("order_code").alias("_s_order"), "delivered_at")
     lines = m.sold.select("u_email", "p_product_sku", "o_order_code")
     return (
-        lines.join(ship, key("o_order_code") == key("_s_order"), "left")
+        key_join(lines, ship, [("o_order_code", "_s_order")], "left")
         .groupBy("u_email", "p_product_sku")
         .agg(F.max("delivered_at").alias("_last_delivery"))
     )
@@ -35,11 +35,9 @@ def check_reviews(m: Market) -> DataFrame:
     bought = purchases(m)
     products = m.feeds.firsts("products").select(F.col("product_sku").alias("_p_sku"))
     users = m.feeds.firsts("shoppers").select(F.col("email").alias("_u_email"))
-    j = (
-        r.join(bought, (key("user_email") == key("u_email")) & (key("product_sku") == key("p_product_sku")), "left")
-        .join(products, key("product_sku") == key("_p_sku"), "left")
-        .join(users, key("user_email") == key("_u_email"), "left")
-    )
+    j = key_join(r, bought, [("user_email", "u_email"), ("product_sku", "p_product_sku")], "left")
+    j = key_join(j, products, [("product_sku", "_p_sku")], "left")
+    j = key_join(j, users, [("user_email", "_u_email")], "left")
     not_delivered = F.col("_last_delivery").isNull() | (F.col("created_at") < F.col("_last_delivery"))
     later = (
         F.when(not_delivered, "not_delivered")
@@ -89,10 +87,8 @@ def low_rated_categories(spark: SparkSession, root: str, below: int = 3) -> Data
     """Categories whose accepted reviews average below ``below``, with their low-rating count."""
     m = Market(spark, root)
     p = m.feeds.firsts("products").select(F.col("product_sku").alias("_sku"), "category_name")
-    j = (
-        m.accepted_reviews.join(p, F.col("product_sku") == F.col("_sku"))
-        .join(m.categories, key("category_name") == key("c_category_name"))
-    )
+    j = key_join(m.accepted_reviews.join(p, F.col("product_sku") == F.col("_sku")), m.categories,
+                 [("category_name", "c_category_name")], broadcast_right=True)
     return (
         j.groupBy("c_category_name")
         .agg(F.avg(F.col("rating").cast("double")).alias("avg_rating"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.text import key
+from mercato.functions.text import key, key_join
 from mercato.plans.market import Market, matches
 
 MONEY = "decimal(22,2)"
@@ -27,7 +27,7 @@ def price_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _in_categories(m: Market) -> DataFrame:
-    return m.sold.join(m.categories, key("p_category_name") == key("c_category_name"))
+    return key_join(m.sold, m.categories, [("p_category_name", "c_category_name")], broadcast_right=True)
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -214,12 +214,9 @@ def trade_lanes(spark: SparkSession, root: str) -> DataFrame:
     cc_v = m.countries.select(F.col("cc_country").alias("vendor_country"))
     cc_s = m.countries.select(F.col("cc_country").alias("shipping_country"))
     totals = m.units_per_product
-    lanes = (
-        _in_categories(m)
-        .join(cc_v, key("m_country_name") == key("vendor_country"))
-        .join(cc_s, key("o_shipping_country_name") == key("shipping_country"))
-        .join(totals.withColumnRenamed("p_product_sku", "_sku"), F.col("p_product_sku") == F.col("_sku"))
-    )
+    lanes = key_join(_in_categories(m), cc_v, [("m_country_name", "vendor_country")], broadcast_right=True)
+    lanes = key_join(lanes, cc_s, [("o_shipping_country_name", "shipping_country")], broadcast_right=True)
+    lanes = lanes.join(totals.withColumnRenamed("p_product_sku", "_sku"), F.col("p_product_sku") == F.col("_sku"))
     return (
         lanes.groupBy(F.col("c_category_name").alias("category_name"),
                       F.col("m_vendor_name").alias("vendor_name"), "vendor_country", "shipping_country")
@@ -274,10 +271,8 @@ def vendor_payouts(spark: SparkSession, root: str) -> DataFrame:
     m = Market(spark, root)
     delivered = m.shipments.filter(F.col("delivered_at").isNotNull()).select(F.col("order_code").alias("_d"))
     paid = m.accepted_payments.filter(F.col("refund_amount") == 0).select(F.col("o_order_code").alias("_p"))
-    lines = (
-        m.sold.join(delivered, key("o_order_code") == key("_d"), "left_semi")
-        .join(paid, F.col("o_order_code") == F.col("_p"), "left_semi")
-    )
+    lines = key_join(m.sold, delivered, [("o_order_code", "_d")], "left_semi").join(
+        paid, F.col("o_order_code") == F.col("_p"), "left_semi")
     return (
         lines.groupBy(F.col("m_vendor_name").alias("vendor_name"), F.col("from_currency").alias("currency"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
