@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.text import key
+from mercato.functions.text import key_join
 
 PATH_SEPARATOR = " > "
 
@@ -35,8 +35,8 @@ def walk_to_root(nodes: DataFrame, name: str, parent: str, max_rounds: int | Non
     rounds = 0
     limit = max_rounds if max_rounds is not None else 10_000
     while True:
-        step = state.join(ref, key("_cur") == key("_n"), "left").drop("_n")
-        step = step.join(ref.select(F.col("_n").alias("_pn")), key("_p") == key("_pn"), "left")
+        step = key_join(state, ref, [("_cur", "_n")], "left", broadcast_right=True).drop("_n")
+        step = key_join(step, ref.select(F.col("_n").alias("_pn")), [("_p", "_pn")], "left", broadcast_right=True)
         step = step.withColumn(
             "status",
             F.when(F.col("_p").isNull(), "ok")

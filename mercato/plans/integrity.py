@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.text import key
+from mercato.functions.text import key, key_join
 from mercato.plans.market import Market, matches
 from mercato.sources import snapshot
 from mercato.sources.feeds import KEYS
@@ -118,7 +118,7 @@ def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
         values = m.feeds.firsts(child).select(F.col(ccol).alias("value")).filter(F.col("value").isNotNull()).distinct()
         parents = m.feeds.firsts(parent).select(F.col(pcol).alias("resolved"))
         frames.append(
-            values.join(parents, key("value") == key("resolved"))
+            key_join(values, parents, [("value", "resolved")])
             .filter(F.col("value") != F.col("resolved"))
             .select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), "value", "resolved")
         )
@@ -132,10 +132,10 @@ def merchant_cascade(m: Market, country: str) -> tuple[DataFrame, DataFrame, Dat
     """Requested merchants with their blocking line counts, and the products and variants in
     each merchant's cascade (tagged with ``_root`` = the merchant)."""
     req = m.feeds.firsts("merchants").filter(matches("country_name", country))
-    products = m.feeds.firsts("products").join(
-        req.select(F.col("vendor_name").alias("_root")), key("vendor_name") == key("_root"))
-    variants = m.feeds.firsts("product_variants").join(
-        products.select(F.col("product_sku").alias("_psku"), "_root"), key("product_sku") == key("_psku"))
+    products = key_join(m.feeds.firsts("products"), req.select(F.col("vendor_name").alias("_root")),
+                        [("vendor_name", "_root")])
+    variants = key_join(m.feeds.firsts("product_variants"),
+                        products.select(F.col("product_sku").alias("_psku"), "_root"), [("product_sku", "_psku")])
     lines = m.feeds.rows("order_lines").select(key("stock_control_unit").alias("_lscu"))
     per_variant = lines.groupBy("_lscu").agg(F.count(F.lit(1)).alias("_n"))
     blocking = (
@@ -169,13 +169,12 @@ def cascade_delete_split(m: Market, country: str) -> dict[str, tuple[DataFrame,
     gone_variants = variants.join(gone, F.col("_root") == F.col("_gone"), "left_semi").select(
         F.col("stock_control_unit").alias("_gscu"))
     plan = {
-        "merchants": (m.feeds.firsts("merchants"), gone, key("vendor_name") == key("_gone")),
-        "products": (m.feeds.firsts("products"), gone_products, key("product_sku") == key("_gsku")),
-        "product_variants": (m.feeds.firsts("product_variants"), gone_variants,
-                             key("stock_control_unit") == key("_gscu")),
-        "reviews": (m.feeds.rows("reviews"), gone_products, key("product_sku") == key("_gsku")),
+        "merchants": (m.feeds.firsts("merchants"), gone, [("vendor_name", "_gone")]),
+        "products": (m.feeds.firsts("products"), gone_products, [("product_sku", "_gsku")]),
+        "product_variants": (m.feeds.firsts("product_variants"), gone_variants, [("stock_control_unit", "_gscu")]),
+        "reviews": (m.feeds.rows("reviews"), gone_products, [("product_sku", "_gsku")]),
     }
-    return {t: (df.join(g, cond, "left_anti"), df.join(g, cond, "left_semi")) for t, (df, g, cond) in plan.items()}
+    return {t: (key_join(df, g, on, "left_anti"), key_join(df, g, on, "left_semi")) for t, (df, g, on) in plan.items()}
 
 
 def cascade_delete(spark: SparkSession, root: str, country: str = DELETE_COUNTRY, out: str | None = None) -> DataFrame:
@@ -208,7 +207,7 @@ def cascade_key_update_tables(m: Market, old: str, new: str) -> dict[str, DataFr
     v = m.feeds.firsts("merchants")
     o = m.feeds.firsts("shop_orders")
     moved = u.filter(hit_u).select(F.col("email").alias("_moved"))
-    o = o.join(moved, key("user_email") == key("_moved"), "left")
+    o = key_join(o, moved, [("user_email", "_moved")], "left")
     hit_o = F.col("_moved").isNotNull() & matches("shipping_country_name", old)
 
     def rewrite(df, col, hit):
