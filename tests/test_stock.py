@@ -73,3 +73,19 @@ line = st.tuples(
 def test_matches_row_model(spark, lines, openings):
     rows = [(i + 1, v, openings.get(v, 5), q, s, k) for i, (v, q, s, k) in enumerate(lines)]
     assert run(spark, rows) == model(rows)
+
+
+def test_stock_is_conserved(spark, small_root):
+    """Opening stock equals closing stock plus the units of accepted lines, per variant."""
+    from pyspark.sql import functions as F
+
+    from mercato.plans.market import Market
+
+    m = Market(spark, small_root)
+    taken = m.allocation.filter("accepted").groupBy(F.col("_variant").alias("stock_control_unit")).agg(
+        F.sum("quantity").cast("bigint").alias("taken"))
+    opening = m.feeds.firsts("product_variants").select("stock_control_unit", F.col("stock_number").alias("opening"))
+    closing = m.closing_stock.select("stock_control_unit", F.col("stock_number").alias("closing"))
+    bad = (opening.join(closing, "stock_control_unit").join(taken, "stock_control_unit", "left")
+           .filter(F.col("opening").cast("bigint") != F.col("closing") + F.coalesce("taken", F.lit(0))))
+    assert bad.count() == 0
