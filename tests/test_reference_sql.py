@@ -55,3 +55,14 @@ def test_stock_allocation_matches_row_model(spark, mid_root):
     got = [tuple(r) for r in catalog.allocate_stock(spark, mid_root).collect()]
     d = diff(got, exp)
     assert not d, d
+
+
+def test_check_unique_matches_reference(spark, mid_root):
+    from mercato.plans import integrity
+    from mercato.plans.integrity_sql import CHECK_UNIQUE_SQL
+
+    cols, ref = duckdb_rows(mid_root, inline_text_keys(CHECK_UNIQUE_SQL))
+    df = integrity.check_unique(spark, mid_root)
+    assert df.columns == cols
+    d = diff([tuple(r) for r in df.collect()], ref)
+    assert not d, d
