@@ -3,7 +3,7 @@
 Text keys are folded as in ``sales_sql.TEXT_KEY``; feeds are views under their own names.
 """
 
-from mercato.plans.integrity import KEY_SEPARATOR, UNIQUE_AUDITED
+from mercato.plans.integrity import FOREIGN_KEYS, KEY_SEPARATOR, UNIQUE_AUDITED
 from mercato.sources.feeds import KEYS
 
 
@@ -20,3 +20,19 @@ def _repeats(table: str) -> str:
 
 # Rows repeating an earlier row's business key, per keyed feed with an arrival column.
 CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(_repeats(t) for t in UNIQUE_AUDITED if t != "categories")
+
+
+def _orphans(child: str, ccols: list[str], parent: str, pcols: list[str]) -> str:
+    rows = f"(SELECT DISTINCT ON (ingest_seq) * FROM {child})" if child != "categories" else child
+    value = f" || '{KEY_SEPARATOR}' || ".join(f"c.{c}" for c in ccols)
+    present = " AND ".join(f"c.{c} IS NOT NULL" for c in ccols)
+    match = " AND ".join(f"tk(p.{pc}) = tk(c.{cc})" for cc, pc in zip(ccols, pcols))
+    return (
+        f"SELECT '{child}' AS child_table, '{','.join(ccols)}' AS child_column, {value} AS missing_value, "
+        f"CAST(count(*) AS BIGINT) AS rows FROM {rows} c WHERE {present} "
+        f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE {match}) GROUP BY 1, 2, 3"
+    )
+
+
+# Child values with no parent row, per declared relation.
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(_orphans(*fk) for fk in FOREIGN_KEYS)

@@ -66,3 +66,14 @@ def test_check_unique_matches_reference(spark, mid_root):
     assert df.columns == cols
     d = diff([tuple(r) for r in df.collect()], ref)
     assert not d, d
+
+
+def test_check_foreign_keys_matches_reference(spark, mid_root):
+    from mercato.plans import integrity
+    from mercato.plans.integrity_sql import CHECK_FOREIGN_KEYS_SQL
+
+    cols, ref = duckdb_rows(mid_root, inline_text_keys(CHECK_FOREIGN_KEYS_SQL))
+    df = integrity.check_foreign_keys(spark, mid_root)
+    assert df.columns == cols
+    d = diff([tuple(r) for r in df.collect()], ref)
+    assert not d, d
