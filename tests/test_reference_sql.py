@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mercato.plans import catalog, sales
+from mercato.plans import catalog, customers, sales
 from mercato.plans.sales_sql import REFERENCE_SQL, inline_text_keys
 from mercato.testing.compare import diff, duckdb_rows
 
@@ -77,3 +77,26 @@ def test_check_foreign_keys_matches_reference(spark, mid_root):
     assert df.columns == cols
     d = diff([tuple(r) for r in df.collect()], ref)
     assert not d, d
+
+
+CATALOG_JOBS = {
+    "orders_in_country": customers.orders_in_country,
+    "customer_orders_in_country": customers.customer_orders_in_country,
+    "orders_by_weekday": customers.orders_by_weekday,
+    "shared_countries": customers.shared_countries,
+    "inactive_customers": customers.inactive_customers,
+    "product_title_search": catalog.product_title_search,
+    "never_ordered_products": catalog.never_ordered_products,
+    "variants_above_category_average": catalog.variants_above_category_average,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CATALOG_JOBS))
+def test_catalog_and_customer_reports_match_reference(spark, mid_root, name):
+    from mercato.plans.catalog_sql import REFERENCE_SQL as CATALOG_SQL
+
+    cols, ref = duckdb_rows(mid_root, inline_text_keys(CATALOG_SQL[name]))
+    df = CATALOG_JOBS[name](spark, mid_root)
+    assert df.columns == cols
+    d = diff([tuple(r) for r in df.collect()], ref)
+    assert not d, d
