@@ -138,7 +138,7 @@ def variants_above_category_average(spark: SparkSession, root: str) -> DataFrame
     per = v.groupBy(key("category_name").alias("_ck")).agg(
         F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_n"))
     return (
-        v.join(per, key("category_name") == F.col("_ck"))
+        key_join(v, per, [("category_name", "_ck")])
         .filter(F.col("price") * F.col("_n") > F.col("_total"))
         .select("stock_control_unit", "title", "category_name", "price")
         .orderBy(F.col("price").desc(), "stock_control_unit")
