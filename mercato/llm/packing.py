@@ -1,8 +1,8 @@
 """Packs tokenised documents into fixed-length training sequences by the sum-of-squares rule.
 
-A piece goes where the squared counts of open sequences per free length become smallest: into a
-sequence with some free length, or into a new one. That keeps the free lengths spread out, so later
-pieces find a gap that fits. Pieces are taken longest first.
+A piece goes into the open sequence for which the squared counts of open sequences per free length
+become smallest. That keeps the free lengths spread out, so later pieces find a gap that fits.
+Pieces are taken longest first, and a new sequence is begun only when no open one has room.
 
 Tokenising and packing both run in tasks of bounded size: pieces are dealt to cells by a hash, and
 each cell packs its own. A cell leaves a handful of sequences partly empty among tens of thousands.
@@ -60,13 +60,14 @@ class WordTokenizer:
         return np.array(ids, dtype="<u4").tobytes()
 
     def ids_of(self, words: list[str]) -> list[bytes]:
-        """The ids of single words. A full stop or comma after letters is always a token of its own."""
+        """The ids of single words. A full stop or comma after letters is a token of its own; only
+        letters beyond Latin-1 may end in a mark once they are in lower case, and join it."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known, marks, encode, out = self.known, self.marks, self._encode, []
         for word in words:
             stem, last = word[:-1], word[-1:]
-            if last not in marks or not stem.isalpha():
+            if last not in marks or not stem.isalpha() or stem[-1] > "\xff":
                 stem, last = word, ""
             ids = known.get(stem)
             if ids is None:
@@ -136,18 +137,18 @@ def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     open_ = defaultdict(list)
     where, offset, made = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
     for i, n in enumerate(lengths.tolist()):
-        # Moving a sequence from free length g to g - n changes the sum of squares by
-        # 2 * (count[g - n] - count[g] + 1), and by half of the matching terms at the ends.
-        change = 2 * (count[:size - n + 1] - count[n:] + 1)
-        change[0] = 1 - 2 * count[n]
-        change[-1] = 2 * count[size - n] + 1 if n < size else 0
-        change[:-1][count[n:size] == 0] = np.iinfo(np.int64).max
-        left = int(np.argmin(change))
-        if left == size - n:
-            sequence, made = made, made + 1
-        else:
+        fits = count[n:size] > 0
+        if fits.any():
+            # A sequence whose free length shrinks from g to g - n changes the sum of squares by
+            # 2 * (count[g - n] - count[g] + 1); a full one is no longer counted.
+            change = 2 * (count[:size - n] - count[n:size] + 1)
+            change[0] = 1 - 2 * count[n]
+            change[~fits] = np.iinfo(np.int64).max
+            left = int(np.argmin(change))
             sequence = open_[left + n].pop()
             count[left + n] -= 1
+        else:
+            left, sequence, made = size - n, made, made + 1
         if left:
             open_[left].append(sequence)
             count[left] += 1
