@@ -85,10 +85,11 @@ def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "docs": docs})
 
 
-def learn(labelled: DataFrame, sample: int = 2000, least_share: float = 0.02) -> LanguageFilters:
+def learn(labelled: DataFrame, sample: int = 1000, least_share: float = 0.02) -> LanguageFilters:
     """Filters from rows (doc_id, text, lang); rows without text or lang are passed over.
 
-    At most ``sample`` texts per language are read. A filter holds the n-grams that at least
+    At most ``sample`` texts per language are read; up to 1000, Spark narrows the choice down before
+    it shuffles, so a large language is no burden on one task. A filter holds the n-grams that at least
     ``least_share`` of its language's sampled texts contain, which leaves out quoted foreign
     words, codes and names; what reaches the driver is bounded by the sample, not by the corpus.
     """
