@@ -16,7 +16,7 @@ from mercato.functions.text import key_join
 PATH_SEPARATOR = " > "
 
 
-def walk_to_root(nodes: DataFrame, name: str, parent: str, max_rounds: int | None = None) -> DataFrame:
+def walk_to_root(nodes: DataFrame, name: str, parent: str) -> DataFrame:
     """For each node: ``root_name``, ``depth``, ``path`` (root first, joined by ' > ') and
     ``status`` ('ok' ended at a null parent, 'orphan' at a parent that matches no node, 'cycle'
     revisited a node; root, depth and path are null for cycles).
@@ -32,9 +32,7 @@ def walk_to_root(nodes: DataFrame, name: str, parent: str, max_rounds: int | Non
         F.lit(None).cast("string").alias("status"),
     )
     done = None
-    rounds = 0
-    limit = max_rounds if max_rounds is not None else 10_000
-    while True:
+    while True:  # ends by itself: a trail never visits a node twice
         step = key_join(state, ref, [("_cur", "_n")], "left", broadcast_right=True).drop("_n")
         step = key_join(step, ref.select(F.col("_n").alias("_pn")), [("_p", "_pn")], "left", broadcast_right=True)
         step = step.withColumn(
@@ -48,8 +46,7 @@ def walk_to_root(nodes: DataFrame, name: str, parent: str, max_rounds: int | Non
         state = step.filter(F.col("status").isNull()).select(
             "category_name", F.col("_pn").alias("_cur"),
             F.concat(F.col("_trail"), F.array(F.col("_pn"))).alias("_trail"), "status")
-        rounds += 1
-        if rounds >= limit or state.isEmpty():
+        if state.isEmpty():
             break
     cyc = F.col("status") == "cycle"
     return done.select(

@@ -17,20 +17,20 @@ def _known_merchant(m: Market, products: DataFrame) -> DataFrame:
 def refresh_total_sold(spark: SparkSession, root: str) -> DataFrame:
     """Every product's units sold over all its variants; unsold products keep their value."""
     m = Market(spark, root)
-    return m.product_totals.select("product_sku", "total_sold").orderBy("product_sku")
+    return m.product_totals.select("product_sku", "total_sold")
 
 
 def refresh_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Every order's total recomputed from its sold lines; orders without any keep theirs."""
     m = Market(spark, root)
-    return m.order_totals.select("order_code", "total_amount").orderBy("order_code")
+    return m.order_totals.select("order_code", "total_amount")
 
 
 def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
     """Stock allocation of every sold line in arrival order, with the stock left after it."""
     m = Market(spark, root)
     return m.allocation.select("ingest_seq", "order_code", "stock_control_unit", "quantity", "accepted",
-                               F.col("stock_after").cast("bigint").alias("stock_after")).orderBy("ingest_seq")
+                               F.col("stock_after").cast("bigint").alias("stock_after"))
 
 
 def _branded_variants(m: Market) -> DataFrame:

@@ -8,6 +8,7 @@ coalesces small shuffle partitions. Calendar logic is in UTC.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,15 @@ def build_session(master: str | None = None, app: str = "mercato", **conf: str)
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the setting is absent (a local run or a test) is a fresh scratch folder taken and
-    set, so lineage cuts never land on a machine-local path on a cluster.
+    Only a local session without that setting gets a fresh scratch folder. On a cluster its absence
+    is an error, since other machines could not read a machine-local folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
     d = tempfile.mkdtemp(prefix="mercato-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.sparkContext.setCheckpointDir(d)
     try:
