@@ -26,6 +26,8 @@ GRAM = 4
 PROBES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 #: Bytes of text handled at once, so that a very long text needs no more memory than this asks for.
 PIECE = 1 << 20
+#: Different outcomes of the draw that picks the sample.
+DRAWS = 1 << 40
 BITS = np.array([[mask >> bit & 1 for bit in range(8)] for mask in range(256)], dtype=np.int64)
 
 
@@ -85,23 +87,35 @@ def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "docs": docs})
 
 
+def _sizes(rows: DataFrame) -> dict[str, int]:
+    """Rows per language; there is one entry per language, however many rows."""
+    return {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+
+
+def _by_language(values: dict[str, float]) -> F.Column:
+    return F.coalesce(*[F.when(F.col("lang") == k, F.lit(v)) for k, v in values.items()], F.lit(0))
+
+
 def learn(labelled: DataFrame, sample: int = 1000, least_share: float = 0.02) -> LanguageFilters:
     """Filters from rows (doc_id, text, lang); rows without text or lang are passed over.
 
-    At most ``sample`` texts per language are read; up to 1000, Spark narrows the choice down before
-    it shuffles, so a large language is no burden on one task. A filter holds the n-grams that at least
-    ``least_share`` of its language's sampled texts contain, which leaves out quoted foreign
-    words, codes and names; what reaches the driver is bounded by the sample, not by the corpus.
+    At most ``sample`` different texts per language are read. A hash draws about twice as many where
+    the rows lie, so what one task then has to rank is the same at every size. A filter holds the
+    n-grams that at least ``least_share`` of its language's sampled texts contain, which leaves out
+    quoted foreign words, codes and names; what reaches the driver is bounded by the sample, not by
+    the corpus.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample).select("doc_id").distinct())
-    texts = tables.saved(rows.join(chosen, "doc_id", "left_semi").select("lang", "text"))
-    sizes = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)))
+    limit = _by_language({k: -(-2 * sample * DRAWS // n) for k, n in _sizes(rows).items()})
+    order = Window.partitionBy("lang").orderBy("draw")
+    texts = tables.saved(drawn.where(F.col("draw") < limit).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+                         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+                         .select("lang", "text"))
+    sizes = _sizes(texts)
     counted = (texts.mapInPandas(_gram_counts, "lang string, gram long, docs long")
                .groupBy("lang", "gram").agg(F.sum("docs").alias("docs")))
-    least = F.coalesce(*[F.when(F.col("lang") == k, F.lit(least_share * n)) for k, n in sizes.items()], F.lit(0.0))
+    least = _by_language({k: least_share * n for k, n in sizes.items()})
     kept = counted.where(F.col("docs") >= least).select("lang", "gram").toPandas()
     by_language = {k: kept.loc[kept["lang"] == k, "gram"].to_numpy(dtype=np.uint32) for k in sizes}
     total = sum(sizes.values())
