@@ -59,3 +59,8 @@ def month_cutoff(as_of: dt.datetime, months: int) -> dt.datetime:
 def utc_midnight(d: Column) -> Column:
     """A DATE as the instant of its midnight in UTC."""
     return F.timestamp_seconds(F.unix_date(d).cast("bigint") * F.lit(SECONDS_PER_DAY))
+
+
+def utc_month(ts: Column) -> Column:
+    """First day of the instant's UTC calendar month."""
+    return F.trunc(F.date_from_unix_date(utc_day(ts).cast("int")), "month")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercato.functions.dates import AS_OF, instant
 from mercato.functions.text import contains_ci_ai, key, key_join
-from mercato.plans.market import Market
+from mercato.plans.market import Market, matches
+from mercato.sources import snapshot
 
 
 def _known_merchant(m: Market, products: DataFrame) -> DataFrame:
@@ -157,3 +161,34 @@ def never_ordered_products(spark: SparkSession, root: str) -> DataFrame:
         .select("product_sku")
         .orderBy("product_sku")
     )
+
+
+def stock_cover(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
+    """How many days each variant's closing stock lasts at its mean daily sales of the last ``days``
+    days before ``as_of``. Lines that found no stock count as demand; variants without recent
+    sales have no ``cover_days``."""
+    m = Market(spark, root)
+    ordered = F.col("o_created_at")
+    recent = (
+        m.sold.filter((ordered >= instant(as_of - dt.timedelta(days=days))) & (ordered < instant(as_of)))
+        .groupBy("v_stock_control_unit").agg(F.sum("quantity").cast("bigint").alias("_units"))
+    )
+    stock = m.closing_stock.select("stock_control_unit", F.col("stock_number").cast("bigint").alias("stock_number"))
+    units = F.coalesce("_units", F.lit(0).cast("bigint"))
+    return (
+        stock.join(recent, F.col("stock_control_unit") == F.col("v_stock_control_unit"), "left")
+        .select("stock_control_unit", "stock_number", units.alias("units"))
+        .withColumn("cover_days", F.when(F.col("units") > 0, F.col("stock_number") / (F.col("units") / F.lit(days))))
+    )
+
+
+DELETED_BRAND = "Bridal"
+
+
+def delete_brand(spark: SparkSession, root: str, brand: str = DELETED_BRAND, out: str | None = None) -> DataFrame:
+    """Delete one brand: its products stay and become unbranded (set-null key rule). The new
+    products table is written as a snapshot version."""
+    products = Market(spark, root).feeds.firsts("products").drop("_seq")
+    hit = F.coalesce(matches("brand_name", brand), F.lit(False))
+    kept = products.withColumn("brand_name", F.when(~hit, F.col("brand_name")))
+    return snapshot.publish(spark, "delete-brand", {"products": kept}, out)["products"].select("product_sku", "brand_name")

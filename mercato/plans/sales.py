@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import key, key_join
 from mercato.plans.market import Market, matches
+from mercato.session import checkpoint_dir
 
 MONEY = "decimal(22,2)"
 
@@ -279,3 +280,66 @@ def vendor_payouts(spark: SparkSession, root: str) -> DataFrame:
              F.sum("vendor_revenue").cast(MONEY).alias("payout"))
         .orderBy(F.col("payout").desc(), "vendor_name")
     )
+
+
+def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Sold lines, vendor-currency revenue and customer spend per pair of merchant and buyer
+    currency: which exchange rates the business depends on."""
+    return (
+        Market(spark, root).sold
+        .groupBy(F.col("from_currency").alias("merchant_currency"), F.col("customer_currency").alias("buyer_currency"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("vendor_revenue").cast(MONEY).alias("revenue"),
+             F.sum("spend").cast(MONEY).alias("spend"))
+    )
+
+
+def sales_cube(spark: SparkSession, root: str, currency: str = "ALD") -> DataFrame:
+    """Sales in one reporting currency by order month, top-level category and buyer country, with
+    subtotals: a collapsed dimension is null.
+
+    Lines are summed to the finest grouping first, so the eightfold expansion of the cube works on
+    a few thousand rows. Lines without a rate into ``currency`` add nothing to revenue and are
+    counted in ``unconverted``. Orders without a creation time count in the totals over all months.
+    """
+    from mercato.functions.dates import utc_month
+    from mercato.plans.categories import paths
+
+    m = Market(spark, root)
+    tree = paths(m).filter(F.col("status") != "cycle").select(F.col("category_name").alias("_cat"), "root_name")
+    fx = m.feeds.firsts("fx_rates").filter(matches("to_currency", currency)).select(
+        F.col("from_currency").alias("_from"), F.col("rate").alias("_rate"))
+    lines = key_join(m.sold, tree, [("p_category_name", "_cat")], broadcast_right=True)
+    lines = key_join(lines, fx, [("from_currency", "_from")], "left", broadcast_right=True)
+    converted = F.coalesce(F.col("quantity") * F.round(F.col("unit_price") * F.col("_rate"), 2), F.lit(0))
+    finest = lines.groupBy(utc_month(F.col("o_created_at")).alias("month"), "root_name",
+                           F.col("to_country").alias("country_name")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
+        F.sum(converted).cast(MONEY).alias("_revenue"), F.count_if(F.col("_rate").isNull()).alias("_unconverted"))
+    cube = finest.cube("month", "root_name", "country_name").agg(
+        F.sum("_lines").alias("lines"), F.sum("_units").cast("bigint").alias("units"),
+        F.sum("_revenue").cast(MONEY).alias("revenue"), F.sum("_unconverted").alias("unconverted"),
+        F.grouping("month").alias("_all_months"))
+    return cube.filter(F.col("month").isNotNull() | (F.col("_all_months") == 1)).drop("_all_months")
+
+
+def bought_together(spark: SparkSession, root: str, min_orders: int = 3) -> DataFrame:
+    """Pairs of products that at least ``min_orders`` orders contain together, with their lift.
+
+    Products in fewer orders than that cannot be in such a pair, so they leave before orders are
+    paired with themselves. Pairs arise within one order only and are counted map-side.
+    """
+    baskets = Market(spark, root).sold.select("o_order_code", "p_product_sku").distinct()
+    checkpoint_dir(spark)
+    baskets = baskets.checkpoint()
+    n = baskets.select("o_order_code").distinct().count()
+    per = baskets.groupBy("p_product_sku").agg(F.count(F.lit(1)).alias("_in")).filter(F.col("_in") >= min_orders)
+    common = baskets.join(per, "p_product_sku")
+    a = common.select("o_order_code", F.col("p_product_sku").alias("product_sku_a"), F.col("_in").alias("_in_a"))
+    b = common.select("o_order_code", F.col("p_product_sku").alias("product_sku_b"), F.col("_in").alias("_in_b"))
+    return (
+        a.join(b, "o_order_code").filter(F.col("product_sku_a") < F.col("product_sku_b"))
+        .groupBy("product_sku_a", "product_sku_b", "_in_a", "_in_b").agg(F.count(F.lit(1)).alias("orders"))
+        .filter(F.col("orders") >= min_orders)
+        .select("product_sku_a", "product_sku_b", "orders",
+                (F.col("orders").cast("double") * n / (F.col("_in_a").cast("double") * F.col("_in_b"))).alias("lift"))
+    )

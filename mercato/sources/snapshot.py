@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.session import checkpoint_dir
+
 MARKER = "_complete"
 
 
@@ -58,3 +60,14 @@ def write_version(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         write_table(df, root, version, name)
     mark_complete(spark, root, version, list(tables))
     return version
+
+
+def publish(spark: SparkSession, job: str, tables: dict[str, DataFrame], out: str | None = None) -> dict[str, DataFrame]:
+    """Write what ``job`` produced as one new complete version and return the tables read back.
+
+    The version goes under ``out``, by default a folder of the job's own in the shared checkpoint
+    folder, so jobs that rewrite different tables never hide each other's latest version.
+    """
+    out = out or f"{checkpoint_dir(spark).rstrip('/')}/{job}"
+    version = write_version(spark, tables, out)
+    return {name: read_table(spark, out, version, name) for name in tables}
