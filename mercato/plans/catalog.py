@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import AS_OF, instant
 from mercato.functions.text import contains_ci_ai, key, key_join
 from mercato.plans.market import Market, matches
+from mercato.session import checkpoint_dir
 from mercato.sources import snapshot
 
 
@@ -18,21 +19,29 @@ def _known_merchant(m: Market, products: DataFrame) -> DataFrame:
     return key_join(products, vendors, [("vendor_name", "_m_vendor")], "left_semi")
 
 
-def refresh_total_sold(spark: SparkSession, root: str) -> DataFrame:
-    """Every product's units sold over all its variants; unsold products keep their value."""
-    m = Market(spark, root)
-    return m.product_totals.select("product_sku", "total_sold")
+def refresh_total_sold(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every product's units sold over all its variants; unsold products keep their value. The
+    refreshed products are written as a snapshot version."""
+    products = Market(spark, root).product_totals.drop("_seq")
+    return snapshot.publish(spark, "refresh-total-sold", {"products": products}, out)["products"].select(
+        "product_sku", "total_sold")
 
 
-def refresh_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Every order's total recomputed from its sold lines; orders without any keep theirs."""
-    m = Market(spark, root)
-    return m.order_totals.select("order_code", "total_amount")
+def refresh_order_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every order's total recomputed from its sold lines; orders without any keep theirs. The
+    refreshed orders are written as a snapshot version."""
+    orders = Market(spark, root).order_totals.drop("_seq")
+    return snapshot.publish(spark, "refresh-order-totals", {"orders": orders}, out)["orders"].select(
+        "order_code", "total_amount")
 
 
-def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
-    """Stock allocation of every sold line in arrival order, with the stock left after it."""
+def allocate_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stock allocation of every sold line in arrival order, with the stock left after it. The
+    variants with their closing stock are written as a snapshot version."""
     m = Market(spark, root)
+    checkpoint_dir(spark)
+    m.allocation = m.allocation.checkpoint()
+    snapshot.publish(spark, "allocate-stock", {"product_variants": m.closing_stock.drop("_seq")}, out)
     return m.allocation.select("ingest_seq", "order_code", "stock_control_unit", "quantity", "accepted",
                                F.col("stock_after").cast("bigint").alias("stock_after"))
 

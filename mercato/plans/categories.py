@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mercato.functions.text import key, key_join
 from mercato.operators.tree import walk_to_root
 from mercato.plans.market import Market, matches
+from mercato.sources import snapshot
 
 
 def paths(m: Market) -> DataFrame:
@@ -75,10 +76,11 @@ def check_categories(m: Market) -> DataFrame:
     )
 
 
-def ingest_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Every category with its verdict and its parent in the accepted parent's spelling."""
-    m = Market(spark, root)
-    return check_categories(m).select("category_name", "parent_category_name", "accepted", "rule").orderBy("category_name")
+def ingest_categories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every category with its verdict and its parent in the accepted parent's spelling. Accepted
+    categories and the quarantine are written as a snapshot version."""
+    checked = snapshot.judged(spark, "ingest-categories", "categories", check_categories(Market(spark, root)).drop("_seq"), out)
+    return checked.select("category_name", "parent_category_name", "accepted", "rule").orderBy("category_name")
 
 
 DELETED_CATEGORY = "Toys & Kids"

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.text import char_len, fold_label, key, key_join
+from mercato.operators.ids import assign_ids
 from mercato.plans.market import Market
+from mercato.sources import snapshot
 
 METHOD_MAX_LEN = 30
 
@@ -45,12 +47,12 @@ def check_payments(m: Market) -> DataFrame:
     )
 
 
-def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Every payment row with its derived amount and currency and its verdict."""
-    m = Market(spark, root)
-    return m.checked_payments.select(
-        "ingest_seq", "order_code", "amount", "currency", "refund_amount", "accepted", "rule"
-    ).orderBy("ingest_seq")
+def ingest_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every payment row with its derived amount and currency and its verdict. Accepted payments,
+    numbered in arrival order, and the quarantine are written as a snapshot version."""
+    checked = snapshot.judged(spark, "ingest-payments", "payments", Market(spark, root).checked_payments.drop("o_order_code"),
+                              out, lambda accepted: assign_ids(accepted, "ingest_seq", "payment_id"))
+    return checked.select("ingest_seq", "order_code", "amount", "currency", "refund_amount", "accepted", "rule")
 
 
 def refunds_by_method(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import key, key_join
 from mercato.plans.market import Market
+from mercato.sources import snapshot
 
 
 def purchases(m: Market) -> DataFrame:
@@ -60,10 +61,11 @@ def check_reviews(m: Market) -> DataFrame:
     )
 
 
-def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Every review row with its verdict; accepted rows form the reviews table."""
-    m = Market(spark, root)
-    return m.checked_reviews.select("ingest_seq", "product_sku", "user_email", "rating", "accepted", "rule").orderBy("ingest_seq")
+def ingest_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every review row with its verdict. Accepted reviews and the quarantine are written as a
+    snapshot version."""
+    checked = snapshot.judged(spark, "ingest-reviews", "reviews", Market(spark, root).checked_reviews, out)
+    return checked.select("ingest_seq", "product_sku", "user_email", "rating", "accepted", "rule")
 
 
 def brand_ratings(spark: SparkSession, root: str, more_than: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ that stops half-way leaves the previous snapshot in force. Writes never touch ea
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,3 +72,15 @@ def publish(spark: SparkSession, job: str, tables: dict[str, DataFrame], out: st
     out = out or f"{checkpoint_dir(spark).rstrip('/')}/{job}"
     version = write_version(spark, tables, out)
     return {name: read_table(spark, out, version, name) for name in tables}
+
+
+def judged(spark: SparkSession, job: str, table: str, verdicts: DataFrame, out: str | None = None,
+           number: Callable[[DataFrame], DataFrame] = lambda accepted: accepted) -> DataFrame:
+    """Publish a feed's ``verdicts`` (``accepted``, ``rule``) as ``table``, its accepted rows passed
+    through ``number``, and ``quarantine``, the others with their rule. Returns all verdicts; the
+    feed is judged once."""
+    checkpoint_dir(spark)
+    verdicts = verdicts.checkpoint()
+    publish(spark, job, {table: number(verdicts.filter("accepted").drop("accepted", "rule")),
+                         "quarantine": verdicts.filter("not accepted")}, out)
+    return verdicts
