@@ -88,8 +88,8 @@ DELETED_CATEGORY = "Toys & Kids"
 
 def nullify_references(spark: SparkSession, root: str, category: str = DELETED_CATEGORY,
                        out: str | None = None) -> DataFrame:
-    """Delete one category; its child categories become roots (set-null key rule). With
-    ``out``, the new categories table is written there as a snapshot version."""
+    """Delete one category; its child categories become roots (set-null key rule). The
+    new categories table is written as a snapshot version."""
     m = Market(spark, root)
     c = m.feeds.firsts("categories")
     result = (
@@ -97,11 +97,7 @@ def nullify_references(spark: SparkSession, root: str, category: str = DELETED_C
         .withColumn("parent_category_name",
                     F.when(F.coalesce(matches("parent_category_name", category), F.lit(False)),
                            F.lit(None).cast("string")).otherwise(F.col("parent_category_name")))
-        .select("category_name", "parent_category_name")
-        .orderBy("category_name")
+        .drop("_seq")
     )
-    if out:
-        from mercato.sources import snapshot
-
-        snapshot.write_version(spark, {"categories": result}, out)
-    return result
+    return snapshot.publish(spark, "delete-category", {"categories": result}, out)["categories"].select(
+        "category_name", "parent_category_name")

@@ -179,12 +179,11 @@ def cascade_delete_split(m: Market, country: str) -> dict[str, tuple[DataFrame,
 
 def cascade_delete(spark: SparkSession, root: str, country: str = DELETE_COUNTRY, out: str | None = None) -> DataFrame:
     """Rows removed per table by deleting the unblocked merchants of ``country`` with all their
-    cascading descendants. With ``out``, the four tables without the removed rows are written
-    there as a new snapshot version."""
+    cascading descendants. The four tables without the removed rows are written as a new
+    snapshot version."""
     m = Market(spark, root)
     split = cascade_delete_split(m, country)
-    if out:
-        snapshot.write_version(spark, {t: kept for t, (kept, _) in split.items()}, out)
+    snapshot.publish(spark, "cascade-delete", {t: kept.drop("_seq") for t, (kept, _) in split.items()}, out)
     frames = [
         removed.agg(F.count(F.lit(1)).cast("bigint").alias("removed")).select(F.lit(t).alias("table_name"), "removed")
         for t, (_, removed) in split.items()
@@ -224,13 +223,12 @@ def cascade_key_update_tables(m: Market, old: str, new: str) -> dict[str, DataFr
 
 def cascade_key_update(spark: SparkSession, root: str, old: str = RENAME_FROM, new: str = RENAME_TO,
                        out: str | None = None) -> DataFrame:
-    """Rows given the new name per (table, column) when a country key is renamed. With ``out``,
-    the rewritten tables are written there as a new snapshot version; priced order lines are not
+    """Rows given the new name per (table, column) when a country key is renamed. The
+    rewritten tables are written as a new snapshot version; priced order lines are not
     touched (they carry their currency and converted price)."""
     m = Market(spark, root)
     t = cascade_key_update_tables(m, old, new)
-    if out:
-        snapshot.write_version(spark, {name: df.drop("_rewritten") for name, df in t.items()}, out)
+    snapshot.publish(spark, "rename-country", {name: df.drop("_rewritten", "_seq") for name, df in t.items()}, out)
     cols = {"country_currency": "country_name", "shoppers": "country_name", "merchants": "country_name",
             "shop_orders": "shipping_country_name"}
     frames = [
