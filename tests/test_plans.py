@@ -8,6 +8,7 @@ import io
 import pytest
 
 from mercato.plans import catalog, customers, integrity, logistics, payments, reviews, sales
+from mercato.plans.market import Market
 
 REPORTS = [
     sales.category_sales, sales.price_order_items, sales.high_spenders, sales.top_selling_variants,
@@ -32,6 +33,22 @@ def test_no_cartesian_product(spark, small_root, job):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+# Jobs that write return stored rows, so their joins show only in the plans of what they write.
+WRITTEN = {
+    "stock": lambda m: [m.allocation, m.closing_stock],
+    "reviews": lambda m: [m.checked_reviews],
+    "deletes": lambda m: [df for pair in integrity.cascade_delete_split(m, integrity.DELETE_COUNTRY).values() for df in pair],
+}
+
+
+@pytest.mark.parametrize("frames", WRITTEN.values(), ids=WRITTEN)
+def test_no_cartesian_product_in_written_tables(spark, small_root, frames):
+    for df in frames(Market(spark, small_root)):
+        plan = plan_of(df)
+        assert "CartesianProduct" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan
+
+
 def test_line_scan_is_pruned(spark, small_root):
     plan = plan_of(sales.category_sales(spark, small_root))
     scans = [ln for ln in plan.splitlines() if "ReadSchema" in ln and "ingest_seq" in ln and "quantity" in ln]
