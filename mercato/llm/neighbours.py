@@ -3,7 +3,9 @@
 On a sample, every vector is linked to its nearest neighbours, and that graph is cut into parts of
 equal size with few links between them. A small classifier learns the parts from the vectors. It
 then gives every vector of the table its part, and sends each query to the parts it finds most
-probable, where all vectors are compared exactly.
+probable, where all vectors are compared exactly. How many parts that takes depends on the vectors: a
+few if they lie in clusters, most of them if they point anywhere. So some queries are first compared
+with the whole table, and the others probe as many parts as those needed for the wanted recall.
 
 Only the graph and the classifier rest on the sample, of at most ``sample`` vectors; all vectors are
 indexed. Equal vectors are compared once, with the few smallest ids that a result could need, so one
@@ -12,7 +14,7 @@ vector may make up any share of the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from mercato.llm import tables
 
 #: Vectors per part aimed at, and vectors that one task compares with its queries.
 PART, BLOCK = 2000, 4000
+#: Queries that are compared with the whole table, and queries that a task compares at once.
+TRIED, SLICE = 256, 256
+HITS = "array<struct<below: double, vec_id: long, part: int>>"
 
 
 def neighbour_graph(vectors: np.ndarray, links: int = 10) -> np.ndarray:
@@ -124,9 +129,62 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (width["width"] if width else 0))
 
 
-def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, probes: int = 10) -> DataFrame:
+def _hits(asked: np.ndarray, there: pa.Table | pa.RecordBatch, most: int) -> Iterator[list[tuple[float, int, int]]]:
+    """For each vector asked for, the ``most`` best of ``there``: (negative score, vec_id, part)."""
+    ids, parts, matrix = there["ids"].to_pylist(), there["part"].to_pylist(), _matrix(there["vector"])
+    for at in range(0, len(asked), SLICE):
+        below = -(asked[at:at + SLICE] @ matrix.T)
+        last = np.partition(below, min(most, len(ids)) - 1, axis=1)[:, min(most, len(ids)) - 1]
+        for row, limit in zip(below, last):
+            yield sorted((float(row[i]), vec, parts[i]) for i in np.flatnonzero(row <= limit) for vec in ids[i])[:most]
+
+
+def _merged(found: DataFrame, most: int) -> DataFrame:
+    """The ``most`` best ``hits`` of each query from all its rows."""
+    return found.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("hits"))), 1, most).alias("hits"))
+
+
+def probes_needed(placed: DataFrame, asked: DataFrame, order: Callable[[np.ndarray], np.ndarray], nearest: int,
+                  recall: float) -> int:
+    """The number of parts in which queries find the share ``recall`` of their true neighbours.
+
+    Measured on ``TRIED`` of the queries against all vectors, and two standard errors on the safe side."""
+    tried = asked.orderBy(F.xxhash64("query"), "query").limit(TRIED).toArrow()
+    if not len(tried):
+        return 1
+    queries, matrix = tried["query"].to_pylist(), _matrix(tried["vector"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [[] for _ in queries]
+        for batch in batches:
+            if len(batch):
+                best = [sorted(a + b)[:nearest + 1] for a, b in zip(best, _hits(matrix, batch, nearest + 1))]
+        yield _answers(queries, best)
+
+    place = {q: np.argsort(row) for q, row in zip(queries, order(matrix))}  # of each part on the query's way
+    needed = []
+    for r in _merged(placed.mapInArrow(compare, f"query long, hits {HITS}"), nearest + 1).collect():
+        others = [h["part"] for h in r["hits"] if h["vec_id"] != r["query"]][:nearest]
+        if others:
+            needed.append(place[r["query"]][others])
+    parts = len(next(iter(place.values())))
+    for probes in range(1, parts):
+        shares = np.array([(n < probes).mean() for n in needed])
+        if not needed or shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
+            return probes
+    return parts
+
+
+def _answers(queries: list[int], hits: Iterable[list[tuple[float, int, int]]]) -> pa.RecordBatch:
+    hit = pa.struct([("below", pa.float64()), ("vec_id", pa.int64()), ("part", pa.int32())])
+    rows = [[dict(zip(("below", "vec_id", "part"), h)) for h in each] for each in hits]
+    return pa.RecordBatch.from_arrays([pa.array(queries, pa.int64()), pa.array(rows, pa.list_(hit))], names=["query", "hits"])
+
+
+def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: float = 0.9) -> DataFrame:
     """The ``nearest`` found among ``vectors`` (vec_id, vector) for each of ``queries`` (the same
-    columns, taken from the same table), without the query itself.
+    columns, taken from the same table), without the query itself. On average at least the share
+    ``recall`` of the true neighbours is among them.
 
     Returns query_id, rank from 1, vec_id and score, the inner product in double precision; ties go
     to the smaller vec_id. Fewer rows come back only if there are fewer candidates. An id that
@@ -152,10 +210,21 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, probes: in
     held = {r["part"]: (r["n"], r["ids"]) for r in placed.groupBy("part").agg(
         F.count("*").alias("n"), F.sum(F.size("ids")).alias("ids")).collect()}  # one row per part
 
+    def order(matrix: np.ndarray) -> np.ndarray:
+        """All parts for each vector, most probable first; parts without vectors come last."""
+        likely = router.value.probabilities(matrix)
+        likely[:, [p for p in range(likely.shape[1]) if p not in held]] = -1
+        return np.argsort(-likely, axis=1, kind="stable")
+
+    wanted = tables.saved(queries.select(F.col("vec_id").alias("query_id"), "vector").distinct().join(
+        distinct.select("vector", F.col("unit").alias("query")), "vector"))
+    asked = wanted.select("query", "vector").distinct()
+    probes = probes_needed(placed, asked, order, nearest, recall)
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = []
-            for row in np.argsort(-router.value.probabilities(_matrix(batch["vector"])), axis=1) if len(batch) else []:
+            for row in order(_matrix(batch["vector"])) if len(batch) else []:
                 found, probed, to = 0, 0, []
                 for part in map(int, row):
                     if part in held and (probed < probes or found <= nearest):
@@ -167,35 +236,20 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, probes: in
                                              names=["query", "vector", "cells"])
 
     def compare(asked: pa.Table, there: pa.Table) -> pa.Table:
-        out = {"query": [], "vec_id": [], "score": []}
-        if len(asked) and len(there):
-            there = there.sort_by("unit")
-            ids, scores = there["ids"].to_pylist(), _matrix(asked["vector"]) @ _matrix(there["vector"]).T
-            for query, score in zip(asked["query"].to_pylist(), scores):
-                best = np.argsort(-score, kind="stable")[:nearest + 1]
-                each = sorted((-score[i], vec) for i in best for vec in ids[i])[:nearest + 1]
-                out["query"].append(query)
-                out["vec_id"].append([vec for _, vec in each])
-                out["score"].append([-s for s, _ in each])
-        return pa.table(out, schema=pa.schema([("query", pa.int64()), ("vec_id", pa.list_(pa.int64())),
-                                               ("score", pa.list_(pa.float64()))]))
+        if not len(asked) or not len(there):
+            return pa.Table.from_batches([_answers([], [])])
+        return pa.Table.from_batches([_answers(asked["query"].to_pylist(), _hits(_matrix(asked["vector"]), there, nearest + 1))])
 
     blocks = F.coalesce(*[F.when(F.col("part") == p, -(-n // BLOCK)) for p, (n, _) in held.items()])
     index = placed.withColumn("cell", F.shiftleft(F.col("part").cast("long"), 32) + F.pmod(F.xxhash64("unit"), blocks))
-    wanted = tables.saved(queries.select(F.col("vec_id").alias("query_id"), "vector").distinct().join(
-        distinct.select("vector", F.col("unit").alias("query")), "vector"))
-    asked = (wanted.select("query", "vector").distinct()
-             .mapInArrow(route, "query long, vector array<double>, cells array<long>")
-             .select("query", "vector", F.explode("cells").alias("cell")))
-    found = asked.groupBy("cell").cogroup(index.select("cell", "unit", "ids", "vector").groupBy("cell")).applyInArrow(
-        compare, "query long, vec_id array<long>, score array<double>")
-    each = found.select("query", F.explode(F.arrays_zip("vec_id", "score")).alias("hit")).select("query", "hit.*")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    short = each.withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest + 1)
-    ranked = Window.partitionBy("query_id").orderBy("place")
-    return (wanted.select("query_id", "query").join(short, "query").where("vec_id <> query_id")
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= nearest)
-            .select("query_id", "rank", "vec_id", "score"))
+    sent = (asked.mapInArrow(route, "query long, vector array<double>, cells array<long>")
+            .select("query", "vector", F.explode("cells").alias("cell")))
+    found = sent.groupBy("cell").cogroup(index.select("cell", "ids", "vector", "part").groupBy("cell")).applyInArrow(
+        compare, f"query long, hits {HITS}")
+    others = F.slice(F.filter("hits", lambda h: h["vec_id"] != F.col("query_id")), 1, nearest)
+    return (wanted.select("query_id", "query").join(_merged(found, nearest + 1), "query")
+            .select("query_id", F.posexplode(others).alias("place", "hit"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.below")).alias("score")))
 
 
 def nearest_vectors(spark: SparkSession, root: str, every: int = 20) -> DataFrame:

@@ -123,6 +123,19 @@ def test_learned_partitions_keep_recall():
     assert (part[graph][:, :, None] == likely[:, None, :]).any(axis=2).mean() > 0.9
 
 
+def test_vectors_without_clusters_keep_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 100)  # many parts from few vectors
+    matrix = np.random.default_rng(6).normal(size=(4000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, vector array<double>")
+    found = defaultdict(set)
+    for r in neighbours.search(table, table.where("vec_id % 10 = 0")).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    scores = matrix[::10] @ matrix.T
+    scores[np.arange(400), np.arange(0, 4000, 10)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[10 * i] & set(t.tolist())) / 20 for i, t in enumerate(true)]) >= 0.9
+
+
 def test_near_duplicates_match_exact_pairs(spark):
     texts = []
     for family in range(12):
