@@ -2,7 +2,7 @@
 
 Every element's subtree is hashed. Spark counts each hash over the different pages of a host, and
 subtrees that recur on many of them are the site's template: menus, footers, notices, adverts. A
-second pass reads each page with its host's template at hand and leaves those subtrees out. Elements
+second pass reads each page and leaves those of its subtrees out. Elements
 that never hold an article, such as scripts and forms, go on hosts with few pages, too.
 """
 
@@ -125,29 +125,28 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
 
 
-def templates(pages: DataFrame, share: float = 0.05, least_pages: int = 5) -> DataFrame:
-    """Each host's template: the hashes of subtrees on at least ``share`` of its different pages,
-    and on ``least_pages``. Copies of a page count once. As a page has only so many subtrees, a
-    host's template stays small however many pages it has."""
+def templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+    """For each different page (``host``, ``version``, ``html``) that has any, the hashes of its subtrees
+    that are on at least ``least_pages`` different pages of the host. That number is the same
+    for every host, as large ones have more adverts and notices, not the same ones on more pages."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [list(set(read_page(h or "")[1])) for h in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["host"], batch["version"], pa.array(found, pa.list_(pa.int64()))], names=["host", "version", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch["host"], batch["version"], pa.array(found, pa.list_(pa.int64()))],
+                                             names=["host", "version", "found"])
 
-    rows = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("version"), "html")
-    seen = tables.saved(rows.mapInArrow(work, "host string, version long, hashes array<long>").select(
-        "host", "version", F.explode_outer("hashes").alias("hash")).distinct())
-    sizes = seen.groupBy("host").agg(F.approx_count_distinct("version", 0.02).alias("pages"))
-    return tables.saved(seen.where("hash is not null").groupBy("host", "hash").agg(F.count("*").alias("n")).join(sizes, "host")
-                        .where(F.col("n") >= F.greatest(F.lit(least_pages), F.col("pages") * share))
-                        .groupBy("host").agg(F.collect_list("hash").alias("template")))
+    seen = tables.saved(pages.select("host", "version", "html").mapInArrow(
+        work, "host long, version long, found array<long>")
+        .select("host", "version", F.explode("found").alias("hash")).distinct())
+    recurring = (seen.groupBy("host", "hash").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= least_pages).select("host", "hash"))
+    return tables.saved(seen.join(recurring, ["host", "hash"]).groupBy("version").agg(F.collect_set("hash").alias("template")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) with their main ``text``, its blocks joined by a line feed.
 
-    Null html counts as empty and gives an empty text; pages without a host share one template.
+    Null html counts as empty and gives an empty text; pages without a host count as one host.
     Paragraphs and headings of an article stay even where other pages repeat them.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +157,8 @@ def main_text(pages: DataFrame) -> DataFrame:
                                              names=["page_id", "url", "text"])
 
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    return (pages.withColumn("host", host_of(F.col("url"))).join(templates(pages), "host", "left")
+    pages = pages.withColumn("host", F.xxhash64(host_of(F.col("url")))).withColumn("version", F.xxhash64("host", "html"))
+    return (pages.join(templates(pages), "version", "left")
             .select("page_id", "url", "html", "template").mapInArrow(work, "page_id long, url string, text string"))
 
 

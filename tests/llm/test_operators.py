@@ -206,6 +206,15 @@ def test_main_text_leaves_out_the_template(spark):
     assert site_templates.read_page(article)[0] == "T\nSame\na b"
 
 
+def test_rotating_notices_go(spark):
+    # Invented pages: notices without a telling name, each on 2 % of a host.
+    text = lambda seed: " ".join(words(seed, 30))
+    pages = [(i, "//a.example/", f"<h1>T{i}</h1><div><p>Notice {i % 50} {text(i % 50)}</div><p>{text(100 + i)}") for i in range(300)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for page, _, got in site_templates.main_text(table).collect():
+        assert got == f"T{page}\n{text(100 + page)}"
+
+
 def test_items_are_found_in_long_documents(spark):
     item, other = words(1, 30), words(2, 12)
     partly = item[:27] + ["changed"] + item[28:]  # lacks three of 26 shingles
