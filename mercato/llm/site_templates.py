@@ -1,7 +1,7 @@
 """Main text of web pages: what a site repeats on its pages is found by counting, and removed.
 
-Every element's subtree is hashed. Spark counts each hash over the different pages of a host, and
-subtrees that recur on many of them are the site's template: menus, footers, notices, adverts. A
+Every element's subtree is hashed. Spark counts each hash over the different articles of a host, and
+subtrees that recur with several of them are the site's template: menus, footers, notices, adverts. A
 second pass reads each page and leaves those of its subtrees out. Elements
 that never hold an article, such as scripts and forms, go on hosts with few pages, too.
 """
@@ -36,18 +36,24 @@ BREAK = None
 
 
 class _Element:
-    __slots__ = ("tag", "drop", "start", "parts", "inside", "holds", "titled")
+    __slots__ = ("tag", "drop", "start", "begin", "parts", "inside", "holds", "titled")
 
-    def __init__(self, tag: str, drop: bool, start: int, inside: bool):
-        self.tag, self.drop, self.start, self.inside = tag, drop, start, inside
+    def __init__(self, tag: str, drop: bool, start: int, begin: int, inside: bool):
+        self.tag, self.drop, self.start, self.begin, self.inside = tag, drop, start, begin, inside
         self.parts, self.holds, self.titled = [tag], False, False
 
 
-def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
-    """The main text without the subtrees in ``template``, and the hashes of all that could be one."""
-    out: list[str | None] = []
-    stack = [_Element("", False, 0, False)]
-    hashes: list[int] = []
+def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[tuple[int, int]]]:
+    """The main text without the subtrees in ``template``, and the hashes of all that could be one,
+    each with a hash of the article that it stands with.
+
+    An article is known by its heading and its longest block of text. A subtree that holds this block
+    may be the article itself, between menus and adverts that change, so there the heading decides."""
+    out: list[tuple[str, int] | None] = []  # texts and where they begin
+    stack = [_Element("", False, 0, 0, False)]
+    subtrees: list[tuple[int, int, int]] = []
+    headings: list[str] = []
+    title = ""
     articles: list[tuple[int, int]] = []
 
     def close() -> None:
@@ -60,7 +66,9 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
         above.holds |= e.holds or main
         possible = (e.tag in BOXES and not e.titled) if e.inside else not (main or e.holds or e.tag in ("html", "body"))
         if possible:
-            hashes.append(value)
+            subtrees.append((value, e.begin, at))
+        if e.tag == "h1":
+            headings.extend(x[0] for x in out[e.start:] if x is not BREAK)
         if e.drop or possible and value in template:
             del out[e.start:]
             while articles and articles[-1][1] > len(out):
@@ -73,11 +81,13 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
     at = 0
     for m in TOKEN.finditer(html):
         if m.start() > at:
-            out.append(html[at:m.start()])
+            out.append((html[at:m.start()], at))
             stack[-1].parts.append(html[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
+            if m[1] and m[1].lower() == "title":
+                title = title or m[0]
             continue
         if m[2]:
             if any(e.tag == tag for e in reversed(stack)):
@@ -85,7 +95,7 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
                     close()
                 close()
         elif tag in VOID:
-            out.append(BREAK if tag == "hr" else " ")
+            out.append(BREAK if tag == "hr" else (" ", at))
         else:
             if tag in BLOCKS:
                 out.append(BREAK)
@@ -102,44 +112,50 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
             inside = above.inside or above.tag in ("article", "main")
             drop = tag in NEVER_TEXT or tag == "header" and not inside or bool(
                 m[4] and tag not in ("html", "body") and BOILERPLATE.search(m[4]))
-            stack.append(_Element(tag, drop, len(out), inside))
+            stack.append(_Element(tag, drop, len(out), m.start(), inside))
     if at < len(html):
-        out.append(html[at:])
+        out.append((html[at:], at))
         stack[-1].parts.append(html[at:])
+        at = len(html)
     while len(stack) > 1:
         close()
 
     kept = [x for a, b in articles for x in (*out[a:b], BREAK)] if articles else out
-    blocks, block = [], []
+    blocks, block, longest, place = [], [], "", -1
     for x in (*kept, BREAK):
         if x is not BREAK:
             block.append(x)
         elif block:
-            if text := " ".join(unescape("".join(block)).split()):
+            if text := " ".join(unescape("".join(t for t, _ in block)).split()):
                 blocks.append(text)
+                if len(text) > len(longest):
+                    longest, place = text, next(p for t, p in block if not t.isspace())
             block = []
-    return "\n".join(blocks), hashes
+    heading = " ".join("".join(headings).split()) or title
+    named, known = (xxhash.xxh3_64_intdigest(x) >> 1 for x in (heading, f"{heading}\x1f{longest}"))
+    return "\n".join(blocks), [(value, named if a <= place < b else known) for value, a, b in subtrees]
 
 
 def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
 
 
-def templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+def templates(pages: DataFrame, least_articles: int = 5) -> DataFrame:
     """For each different page (``host``, ``version``, ``html``) that has any, the hashes of its subtrees
-    that are on at least ``least_pages`` different pages of the host. That number is the same
+    that stand with at least ``least_articles`` different articles of the host. That number is the same
     for every host, as large ones have more adverts and notices, not the same ones on more pages."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(set(read_page(h or "")[1])) for h in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["host"], batch["version"], pa.array(found, pa.list_(pa.int64()))],
+            found = [[{"hash": s, "article": a} for s, a in set(read_page(h or "")[1])] for h in batch["html"].to_pylist()]
+            subtree = pa.struct([("hash", pa.int64()), ("article", pa.int64())])
+            yield pa.RecordBatch.from_arrays([batch["host"], batch["version"], pa.array(found, pa.list_(subtree))],
                                              names=["host", "version", "found"])
 
     seen = tables.saved(pages.select("host", "version", "html").mapInArrow(
-        work, "host long, version long, found array<long>")
-        .select("host", "version", F.explode("found").alias("hash")).distinct())
-    recurring = (seen.groupBy("host", "hash").agg(F.count("*").alias("n"))
-                 .where(F.col("n") >= least_pages).select("host", "hash"))
+        work, "host long, version long, found array<struct<hash: long, article: long>>")
+        .select("host", "version", F.inline("found")).distinct())
+    recurring = (seen.select("host", "hash", "article").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= least_articles).select("host", "hash"))
     return tables.saved(seen.join(recurring, ["host", "hash"]).groupBy("version").agg(F.collect_set("hash").alias("template")))
 
 

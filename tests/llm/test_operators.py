@@ -206,13 +206,19 @@ def test_main_text_leaves_out_the_template(spark):
     assert site_templates.read_page(article)[0] == "T\nSame\na b"
 
 
-def test_rotating_notices_go(spark):
-    # Invented pages: notices without a telling name, each on 2 % of a host.
+def test_rotating_notices_go_and_copied_articles_stay(spark):
+    # Invented pages: notices without a telling name, each on 2 % of a host, and one article copied under changing dates.
     text = lambda seed: " ".join(words(seed, 30))
     pages = [(i, "//a.example/", f"<h1>T{i}</h1><div><p>Notice {i % 50} {text(i % 50)}</div><p>{text(100 + i)}") for i in range(300)]
+    box = f"<p>{text(1)}<p>{text(2)}"
+    pages += [(i, "//b.example/", f"<title>T</title><div>Day {i}</div><div><h1>T</h1>{box}</div>") for i in range(300, 310)]
+    pages += [(i, "//c.example/", f"<div>Day {i}</div><article><h1>T</h1><div>{box}</div></article>") for i in range(310, 320)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     for page, _, got in site_templates.main_text(table).collect():
-        assert got == f"T{page}\n{text(100 + page)}"
+        if page < 300:
+            assert got == f"T{page}\n{text(100 + page)}"
+        else:
+            assert got.endswith(f"T\n{text(1)}\n{text(2)}")
 
 
 def test_items_are_found_in_long_documents(spark):
