@@ -13,8 +13,11 @@ from mercato.llm import decontaminate, language_id, line_dedup, near_duplicates,
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in some language; those without text or without a letter go."""
+    """Documents in some language; those without text or without a letter go. Where no document is
+    labelled, no language can be told from another, and all texts with a letter stay."""
     filters = language_id.learn(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict(docs, filters, carry=docs.columns)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from mercato.llm import (chat, components, decontaminate, language_id, line_dedup, near_duplicates, neighbours, packing,
                          personal_data, shards, site_templates)
 
@@ -245,6 +246,11 @@ def test_conversations_read_back(spark):
     assert second[:5] == (2, 2, sha("\n\nassistant\n\n"), 0, sha(""))
 
 
+def test_documents_without_labels_stay(spark):
+    docs = documents(spark, [(1, "A text"), (2, None), (3, "12 !"), (4, "é")]).selectExpr("*", "cast(null as string) as lang")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").orderBy("doc_id").collect()] == [1, 4]
+
+
 def test_languages_of_held_out_documents(spark, small_root):
     got = language_id.document_languages(spark, small_root)
     labels = spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "lang")
