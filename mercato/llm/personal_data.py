@@ -1,8 +1,9 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, nearby words score them.
 
 E-mail addresses, IPv4 addresses, payment cards (Luhn) and phone numbers are always reported once
-their form is confirmed. International bank accounts need their mod-97 check and a score, raised by
-words such as "iban" close by, of at least ``least_score``. Offsets count code points; ends are
+their form is confirmed. International bank accounts need their mod-97 check and a score of at least
+``least_score``: with the length that their country uses they have it, otherwise only if a word such
+as "iban" stands close by. Offsets count code points; ends are
 exclusive; spans of one kind never overlap.
 """
 
@@ -27,7 +28,13 @@ MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+#: Characters of an account number by country, without spaces.
+IBAN_LENGTHS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 "
+    "FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 "
+    "LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 "
+    "RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
 
 #: Words that make a kind more likely when they stand within ``CONTEXT`` characters before a span.
 WORDS = {
@@ -66,6 +73,28 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def usual_length(account: str) -> bool:
+    return IBAN_LENGTHS.get(account[:2]) == len(account.replace(" ", ""))
+
+
+def ibans(text: str) -> list[tuple[int, int]]:
+    """Spans that pass mod-97. Words and numbers in capitals may follow, so every end of a word is
+    tried, the longest first; spans of the length usual in their country go before all others."""
+    possible = []
+    for m in IBAN.finditer(text):
+        for stop in range(m.end(1), m.start() + 14, -1):
+            account = text[m.start():stop]
+            if account[-1] != " " and not re.match("[A-Za-z0-9]", text[stop:stop + 1]):
+                if len(plain := account.replace(" ", "")) >= 15 and mod97(plain):
+                    possible.append((not usual_length(account), m.start(), stop))
+    found, taken = [], set()
+    for _, start, stop in sorted(possible, key=lambda p: (p[0], p[1], -p[2])):
+        if taken.isdisjoint(range(start, stop)):
+            taken.update(range(start, stop))
+            found.append((start, stop))
+    return sorted(found)
+
+
 def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed spans of every kind, in the order of ``KINDS`` and then of the text."""
     for start, stop in emails(text):
@@ -79,9 +108,8 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 9 <= sum(c in "0123456789" for c in m[0]) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, stop in ibans(text):
+        yield "iban", start, stop
 
 
 def find(text: str | None, least_score: float = 0.6) -> list[tuple[str, int, int, float]]:
@@ -89,7 +117,8 @@ def find(text: str | None, least_score: float = 0.6) -> list[tuple[str, int, int
     found = []
     for kind, start, stop in candidates(text or ""):
         near = WORDS[kind].search(text, max(0, start - CONTEXT), start)
-        score = (0.8 if kind in ("card", "iban", "email") else 0.6) + 0.2 * bool(near)
+        sure = {"card": 0.8, "email": 0.8, "iban": 0.8 if usual_length(text[start:stop]) else 0.5}.get(kind, 0.6)
+        score = sure + 0.2 * bool(near)
         if kind in BASE_KINDS or score >= least_score:
             found.append((kind, start, stop, score))
     return found

@@ -176,6 +176,16 @@ def test_personal_data_spans():
         ("phone", "+1 (555) 010-9999"), ("iban", "DE89 3704 0044 0532 0130 00")]
 
 
+def test_ibans_before_other_words_in_capitals():
+    # Invented texts around published example numbers; XX is no country.
+    found = lambda text: [text[a:b] for k, a, b, _ in personal_data.find(text) if k == "iban"]
+    account = "DE89 3704 0044 0532 0130 00"
+    assert found(f"{account} BIC COBADEFFXXX") == found(f"AB12 {account} 17 EUR") == [account]
+    assert found(f"{account} GB82WEST12345698765432 OK") == [account, "GB82WEST12345698765432"]
+    unknown = next(f"XX{n:02} 3704 0044 0532 0130" for n in range(2, 99) if personal_data.mod97(f"XX{n:02}3704004405320130"))
+    assert found(f"Part {unknown}.") == [] and found(f"Account {unknown}.") == [unknown]
+
+
 def test_emails_match_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = np.random.default_rng(4)
