@@ -1,10 +1,10 @@
-"""Near-duplicate documents by a MinHash LSH forest with exact verification.
+"""Near-duplicate documents by MinHash banding with exact verification.
 
-Every text becomes the set of its five-word shingles and a MinHash signature, cut into the keys of
-several prefix trees. Texts meet under a tree's node when their keys agree down to it. Prefixes are
-shortened, level by level, until a pair at the wanted similarity meets in some tree with the wanted
-probability. Sorted by prefix, texts under one node lie next to each other; those whose whole
-signatures agree well enough become candidates, and candidates are compared by their exact sets.
+Every text becomes the set of its five-word shingles and a MinHash signature, cut into
+several bands. Texts meet under a node when they agree in the first values of a band. How many values
+that takes is fixed beforehand: as many as let a pair at the wanted similarity meet in some band with
+the wanted probability. Texts under one node whose whole signatures agree well enough become
+candidates, and candidates are compared by their exact sets.
 
 Equal sets are handled once, whatever the number of copies. No list of pairs is ever made: tasks
 return how many partners each text has and one chain per group of texts that hang together.
