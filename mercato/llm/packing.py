@@ -27,10 +27,8 @@ from mercato.llm import tables
 VOCABULARY = "word_bpe_49k.json"
 LENGTH = 4096
 END_ID = 1
-#: Words whose ids a worker remembers. Beyond this it forgets them all and starts again.
-REMEMBERED = 800_000
 #: Bytes of text encoded at once; one longer text is encoded by itself.
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 2 << 20
 
 
 class WordTokenizer:
@@ -45,7 +43,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
+        self.known = tables.Remembered(self._encode)
         # Letters up to Latin-1 as the model spells their bytes.
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {c: split(chr(c))[0][0] for c in range(256) if chr(c).isalpha()}
@@ -62,16 +60,12 @@ class WordTokenizer:
     def ids_of(self, words: list[str]) -> list[bytes]:
         """The ids of single words. A full stop or comma after letters is a token of its own; only
         letters beyond Latin-1 may end in a mark once they are in lower case, and join it."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, marks, encode, out = self.known, self.marks, self._encode, []
+        known, marks, out = self.known, self.marks, []
         for word in words:
             stem, last = word[:-1], word[-1:]
             if last not in marks or not stem.isalpha() or stem[-1] > "\xff":
                 stem, last = word, ""
-            ids = known.get(stem)
-            if ids is None:
-                ids = known[stem] = encode(stem)
+            ids = known[stem]
             out.append(ids + marks[last] if last else ids)
         return out
 
@@ -126,6 +120,7 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int
                 rows += [(doc, piece, start, min(length, n - start), data[4 * start:4 * (start + length)])
                          for piece, start in enumerate(range(0, n, length))]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        tables.end_task()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -170,7 +165,7 @@ def pack(pieces: DataFrame, size: int = LENGTH, per_cell: int = 50_000) -> DataF
 
     schema = T.StructType(pieces.schema.fields + [
         T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return pieces.withColumn("_cell", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(cells))).groupBy(
+    return pieces.withColumn("_cell", F.pmod(F.xxhash64(*pieces.columns), F.lit(cells))).groupBy(
         "_cell").applyInArrow(fill, schema)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -28,6 +29,37 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Remembered(dict):
+    """What ``compute`` returned for each key in this task. Once that takes about ``limit`` bytes it is
+    forgotten and begins again, as it is at the task's end: a Python worker outlives its tasks, and the
+    next one needs the memory."""
+
+    known: list[Remembered] = []
+
+    def __init__(self, compute: Callable, limit: int = 64 << 20):
+        super().__init__()
+        self.compute, self.limit, self.held = compute, limit, 0
+        self.known.append(self)
+
+    def __missing__(self, key):
+        if self.held > self.limit:
+            self.forget()
+        value = self[key] = self.compute(key)
+        self.held += sys.getsizeof(key) + sys.getsizeof(value) + 100  # and its place in the table
+        return value
+
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
+
+def end_task() -> None:
+    """Gives back what a Python worker no longer needs when a task is done."""
+    for memory in Remembered.known:
+        memory.forget()
+    pa.default_memory_pool().release_unused()
+
+
 def per_text(docs: DataFrame, work: Callable[[list[str | None]], Iterable[tuple]], fields: pa.Schema,
              columns: str, carry: Iterable[str] = ("doc_id",)) -> DataFrame:
     """What ``work`` returns for each ``text`` of ``docs``, after the columns named in ``carry``.
@@ -43,6 +75,7 @@ def per_text(docs: DataFrame, work: Callable[[list[str | None]], Iterable[tuple]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in carry), *(pa.array(c, f.type) for c, f in zip(found, fields))],
                 names=[*carry, *fields.names])
+        end_task()
 
     docs = docs.select(*dict.fromkeys([*carry, "text"]))
     return docs.mapInArrow(run, StructType([*(docs.schema[c] for c in carry), *StructType.fromDDL(columns)]))
