@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from mercato.llm import tables
 
 
+#: A node's edges are dealt to so many tasks by their other end, since one node may have most of them.
+SHARES = 64
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b) with ``least``, the smallest neighbour of each ``a``. Only one row for each share of
+    a node's edges is ever gathered by node."""
+    edges = edges.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    shares = edges.groupBy("a", "share").agg(F.min("b").alias("least"))
+    nodes = shares.groupBy("a").agg(F.min("least").alias("least"))
+    return edges.join(shares.select("a", "share").join(nodes, "a"), ["a", "share"]).drop("share")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``edges`` (a, b) as (node, root): every node with the smallest node of its component.
 
@@ -25,9 +38,8 @@ def connected(edges: DataFrame) -> DataFrame:
                 stars.select("b", "b")).distinct()
         before = state
         both = stars.union(stars.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.min("b").alias("least"))
-        larger = both.join(smallest, "a").where("b > a").select(
+        larger = _with_least(both).where("b > a").select(
             F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
-        smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        stars = tables.saved(smaller.where("a <> b").union(smallest).distinct())
+        smaller = _with_least(larger)
+        stars = tables.saved(smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").union(
+            smaller.select("a", "least")).distinct())
