@@ -100,7 +100,7 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for start, stop in emails(text):
         yield "email", start, stop
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p) <= 255 for p in (p.lstrip("0") or "0" for p in m[0].split("."))):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         if m.end() - m.start() <= 37 and 13 <= len(d := re.sub("[ -]", "", m[0])) <= 19 and luhn(d):
@@ -125,7 +125,8 @@ def find(text: str | None, least_score: float = 0.6) -> list[tuple[str, int, int
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text) its spans; rows without any get an empty array."""
+    """For each row of ``docs`` (doc_id, text) its spans. Rows without any, null and empty texts among them,
+    get an empty array; repeated rows are each searched."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("score", pa.float64())])
     names = [f.name for f in span]
     return tables.per_text(docs, lambda texts: (([dict(zip(names, s)) for s in find(t)],) for t in texts),
