@@ -9,6 +9,7 @@ that never hold an article, such as scripts and forms, go on hosts with few page
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,16 +26,32 @@ TOKEN = re.compile(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form "
-                   "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tr ul".split())
+                   "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th tr ul".split())
 #: Elements inside an article that can be part of a template; its paragraphs and headings never are.
 BOXES = frozenset("aside details div dl fieldset figure footer form nav ol section table ul".split())
+CELLS = ("td", "th")
 NEVER_TEXT = frozenset("aside button dialog footer form head menu nav select".split())
-BOILERPLATE = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|"
-    r"footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*)\b", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]++)(?:\s*+=\s*+(\"[^\"]*\"|'[^']*'|[^\s\"'>]*+))?")
+#: Names of what stands beside an article, and words that such names are put together with.
+ASIDE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
+                  "cookie cookies disqus footer menu nav navbar navigation newsletter notice notices popup promo promotion "
+                  "related share sharing sidebar social sponsor sponsored".split())
+PLACES = frozenset("area bar block bottom box container left links list right section slot top widget wrapper".split())
 BREAK = None
 
 
+def named_aside(attributes: str) -> bool:
+    """Whether an element's class, id or role names it as something beside an article: "ad" and
+    "sidebar-left" do, "social-history" does not."""
+    for m in ATTRIBUTE.finditer(attributes):
+        if m[2] and m[1].lower() in ("class", "id", "role"):
+            for name in m[2].strip("\"'").lower().split():
+                parts = set(re.split("[-_]+", name))
+                if parts & ASIDE and parts <= ASIDE | PLACES:
+                    return True
+    return False
+
+
 class _Element:
     __slots__ = ("tag", "drop", "start", "begin", "parts", "inside", "holds", "titled")
 
@@ -55,9 +72,14 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
     headings: list[str] = []
     title = ""
     articles: list[tuple[int, int]] = []
+    opened: Counter = Counter()
+    blocks_at: list[int] = []  # places of the open block elements in the stack
 
     def close() -> None:
         e = stack.pop()
+        opened[e.tag] -= 1
+        if e.tag in BLOCKS:
+            blocks_at.pop()
         value = xxhash.xxh3_64_intdigest("\x1f".join(e.parts)) >> 1
         above = stack[-1]
         above.parts.append(str(value))
@@ -90,7 +112,7 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
                 title = title or m[0]
             continue
         if m[2]:
-            if any(e.tag == tag for e in reversed(stack)):
+            if opened[tag]:
                 while stack[-1].tag != tag:
                     close()
                 close()
@@ -99,19 +121,19 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
         else:
             if tag in BLOCKS:
                 out.append(BREAK)
-                # A new block ends an open paragraph, and an item the one before it.
-                for e in reversed(stack):
-                    if e.tag == "p" or e.tag == tag == "li":
-                        while stack[-1] is not e:
-                            close()
+                # A new block ends an open paragraph, and an item or a cell the one before it.
+                last = stack[blocks_at[-1]].tag if blocks_at else ""
+                if last == "p" or last == tag == "li" or last in CELLS and tag in CELLS:
+                    while len(stack) > blocks_at[-1] + 1:
                         close()
-                        break
-                    if e.tag in BLOCKS:
-                        break
+                    close()
             above = stack[-1]
             inside = above.inside or above.tag in ("article", "main")
             drop = tag in NEVER_TEXT or tag == "header" and not inside or bool(
-                m[4] and tag not in ("html", "body") and BOILERPLATE.search(m[4]))
+                m[4] and (tag in BOXES if inside else tag not in ("html", "body")) and named_aside(m[4]))
+            opened[tag] += 1
+            if tag in BLOCKS:
+                blocks_at.append(len(stack))
             stack.append(_Element(tag, drop, len(out), m.start(), inside))
     if at < len(html):
         out.append((html[at:], at))
@@ -150,6 +172,7 @@ def templates(pages: DataFrame, least_articles: int = 5) -> DataFrame:
             subtree = pa.struct([("hash", pa.int64()), ("article", pa.int64())])
             yield pa.RecordBatch.from_arrays([batch["host"], batch["version"], pa.array(found, pa.list_(subtree))],
                                              names=["host", "version", "found"])
+        tables.end_task()
 
     seen = tables.saved(pages.select("host", "version", "html").mapInArrow(
         work, "host long, version long, found array<struct<hash: long, article: long>>")
@@ -171,6 +194,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                      for h, t in zip(batch["html"].to_pylist(), batch["template"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
+        tables.end_task()
 
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     pages = pages.withColumn("host", F.xxhash64(host_of(F.col("url")))).withColumn("version", F.xxhash64("host", "html"))

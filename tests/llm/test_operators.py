@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -156,7 +157,7 @@ def test_near_duplicates_match_exact_pairs(spark):
                 links[b] += 1
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
-    got = near_duplicates.near_duplicates(documents(spark, enumerate(texts)))
+    got = near_duplicates.near_duplicates(documents(spark, enumerate(texts))).select("doc_id", "class_id", "n_links")
     assert rows(got) == sorted([(i, root[i], links[i]) for i in range(len(texts))], key=repr)
 
 
@@ -186,12 +187,26 @@ def test_ibans_before_other_words_in_capitals():
     assert found(f"Part {unknown}.") == [] and found(f"Account {unknown}.") == [unknown]
 
 
-def test_emails_match_the_plain_pattern():
-    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+PLAIN = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(len(p.lstrip("0")) < 4 and int("0" + p.lstrip("0")) <= 255 for p in t.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 13 <= len(re.sub("[ -]", "", t)) <= 19 and personal_data.luhn(re.sub("[ -]", "", t))),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= sum(map(str.isdigit, t)) <= 15),
+}
+
+
+@pytest.mark.parametrize("letters", ["ab@@..- é", "0125.. a", "0010 -48", "+0123 ().-", "+01.@a -9"])
+def test_spans_match_the_plain_patterns(letters):
     rng = np.random.default_rng(4)
-    for _ in range(3000):
-        text = "".join(rng.choice(list("ab@@..- é"), 14))
-        assert list(personal_data.emails(text)) == [m.span() for m in plain.finditer(text)]
+    for size in [*([16] * 1500), *([60] * 500)]:
+        text = "".join(rng.choice(list(letters), size))
+        want = [(k, *m.span()) for k, (p, sound) in PLAIN.items() for m in re.finditer(p, text) if sound(m[0])]
+        assert [x[:3] for x in personal_data.find(text) if x[0] in PLAIN] == want
+
+
+def test_very_long_numbers():
+    zeros = "0" * 5000 + ".1.1.1"  # made up: more digits than a number may have
+    assert [x[:3] for x in personal_data.find(f"{zeros} {'9' * 6000}.1.1.1")] == [("ip", 0, len(zeros))]
 
 
 def test_repeated_lines_stay_in_the_last_document(spark):
@@ -232,15 +247,42 @@ def test_rotating_notices_go_and_copied_articles_stay(spark):
             assert got.endswith(f"T\n{text(1)}\n{text(2)}")
 
 
+def test_article_text_is_not_taken_for_something_else():
+    # Invented fragments of an article whose attributes only look like those of adverts and menus.
+    read = lambda body: site_templates.read_page(f"<article><h1>T</h1>{body}</article>")[0].split("\n")[1:]
+    assert read('<p>See <a href="/story?id=7&share=1">the story</a> now') == ["See the story now"]
+    assert read('<p class="share price">1<p id="social-history">2<div id="social-history">3</div>') == ["1", "2", "3"]
+    assert read("<table><tr><td>a</td><td>b</td><tr><th>c<td>d</table>") == ["a", "b", "c", "d"]
+    assert read('<div class="x ad">Buy</div><div data-id="ad">1</div><section id=sidebar-left>2</section>') == ["1"]
+
+
+def test_counting_alone_finds_the_template(spark):
+    # Invented pages without <article> and without telling elements or names.
+    text = lambda seed: " ".join(words(seed, 30))
+    page = "<div><div>Start</div><div>About us</div></div><h1>T{0}</h1><p>{1}<p>{2}<div>All about ships</div><div>Call us</div>"
+    table = spark.createDataFrame([(i, "//a.example/", page.format(i, text(i), text(50 + i))) for i in range(6)],
+                                  "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in site_templates.main_text(table).collect()} == {
+        i: f"T{i}\n{text(i)}\n{text(50 + i)}" for i in range(6)}
+
+
+@pytest.mark.parametrize("part", ["<a id=id=", "id=", "</i>", "<b>", "<b><p></p>", "<p", "<td>x", "<!--", "&amp", "<a b='"])
+def test_very_long_pages_take_little_time(part):
+    began = time.process_time()
+    site_templates.read_page("<p " + part * (1_000_000 // len(part)))
+    site_templates.read_page("<i><p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 30
+
+
 def test_items_are_found_in_long_documents(spark):
     item, other = words(1, 30), words(2, 12)
     partly = item[:27] + ["changed"] + item[28:]  # lacks three of 26 shingles
     texts = [" ".join(words(9, 4000) + item + words(8, 4000)), " ".join(partly).title() + ".", " ".join(item[:15]),
-             " ".join(other), None]
+             " ".join(other), None, "This is too, Short!", "too long, short"]
     items = spark.createDataFrame([(1, " ".join(item)), (2, ", ".join(other)), (3, None), (4, "too short")],
                                   "item_id long, text string")
     found = decontaminate.find_items(documents(spark, enumerate(texts)), items)
-    assert [r[:2] for r in rows(found)] == [(0, 1), (1, 1), (3, 2)]
+    assert [r[:2] for r in rows(found)] == [(0, 1), (1, 1), (3, 2), (5, 4)]
 
 
 def test_conversations_read_back(spark):
