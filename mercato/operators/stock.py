@@ -13,10 +13,11 @@ Plan:
    are computed per (variant, arrival bucket) with a window, and bucket offsets by a second window
    over the small per-bucket summaries. No variant's lines are ever gathered in one task, so a
    best-selling variant that holds a third of all lines costs no more than any other.
-2. **Exact fold only where stock runs out.** A variant whose largest prefix exceeds its opening
-   stock is *oversold*; only its lines are re-done by a sequential fold: partitioned by variant,
-   sorted by arrival, and streamed through ``mapInPandas`` with O(1) state per variant (plus the
-   keys that repeat), so memory stays bounded however hot the variant is.
+2. **Exact fold only after stock runs out.** A variant whose largest prefix exceeds its opening
+   stock is *oversold*. Up to its first shortage the prefix sums hold; only the lines from there on are
+   re-done by a sequential fold, which begins with the stock left then: partitioned by variant, sorted
+   by arrival, and streamed through ``mapInPandas`` with O(1) state per variant (plus the keys that
+   repeat), so memory stays bounded however hot the variant is.
 """
 
 from __future__ import annotations
@@ -62,6 +63,13 @@ def _bucketed_prefix(df: DataFrame, part: str, order: str, value: str, flag: str
     )
 
 
+def running_total(df: DataFrame, part: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over a row and all earlier ones of its ``part``, without gathering
+    a part in one task."""
+    total = _bucketed_prefix(df.withColumn("_any", F.lit(True)), part, order, value, "_any")
+    return total.withColumn(name, F.col("_before") + F.col(value)).drop("_any", "_before", "_max_incl")
+
+
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sequential allocation over rows sorted by (variant, arrival)."""
     cur = None
@@ -78,6 +86,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         static = pdf["_static"].to_numpy()
         dkey = pdf["_dkey"].to_numpy()
         repeats = pdf["_repeats"].to_numpy()
+        known = pdf["_known"].to_numpy()  # accepted before the first shortage
         for i in range(n):
             if part[i] != cur:
                 cur = part[i]
@@ -88,7 +97,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rule[i] = "no_stock"
             elif static[i] is not None:
                 rule[i] = static[i]
-            elif repeats[i] and dkey[i] in taken:
+            elif repeats[i] and (known[i] or dkey[i] in taken):
                 rule[i] = "duplicate"
             else:
                 acc[i] = True
@@ -127,9 +136,10 @@ def allocate(
         wf = Window.partitionBy(part, "_dkey", F.col("_static").isNull()).orderBy(order)
         first_ok = F.row_number().over(wf) == 1
         df = df.withColumn("_takes", F.col("_static").isNull() & first_ok)
+        df = df.withColumn("_taken_at", F.min(F.when(F.col("_takes"), F.col(order))).over(wk))
     else:
         df = df.withColumn("_dkey", F.lit("")).withColumn("_repeats", F.lit(False))
-        df = df.withColumn("_takes", F.col("_static").isNull())
+        df = df.withColumn("_takes", F.col("_static").isNull()).withColumn("_taken_at", F.lit(None).cast("bigint"))
     df = df.withColumn("_q", F.when(F.col("_takes"), F.col(quantity).cast("bigint")).otherwise(F.lit(0)))
     df = _bucketed_prefix(df, part, order, "_q", "_takes")
     # Both branches below read the scanned lines; a reliable checkpoint (shared checkpoint folder)
@@ -139,8 +149,14 @@ def allocate(
     safe = F.coalesce(F.col("_max_incl") <= F.col(opening).cast("bigint"), F.lit(True))
 
     remaining = F.col(opening).cast("bigint") - F.col("_before")
+    # Each oversold variant's first line that finds too little stock, and what was taken before it.
+    over = df.filter(~safe)
+    short = over.filter(F.col("_takes") & (remaining < F.col("_q"))).groupBy(F.col(part).alias("_short_part")).agg(
+        F.min(order).alias("_short_at"), F.min_by("_before", order).alias("_short_before"))
+    over = over.join(short, F.col(part) == F.col("_short_part")).drop("_short_part")
+    settled = F.col(order) < F.col("_short_at")
     plain = (
-        df.filter(safe)
+        df.filter(safe).unionByName(over.filter(settled).drop("_short_at", "_short_before"))
         .withColumn("accepted", F.col("_takes"))
         .withColumn(
             "alloc_rule",
@@ -152,14 +168,15 @@ def allocate(
         .withColumn("stock_after", remaining - F.col("_q"))
     )
 
-    over = df.filter(~safe)
+    over = over.filter(~settled)
     folded_in = (
         over.select(
             F.col(order).alias("_line"),
             F.col(part).alias("_part"),
-            F.col(opening).cast("bigint").alias("_opening"),
+            (F.col(opening).cast("bigint") - F.col("_short_before")).alias("_opening"),
             F.col(quantity).cast("bigint").alias("_qty"),
             "_static", "_dkey", "_repeats",
+            F.coalesce(F.col("_taken_at") < F.col("_short_at"), F.lit(False)).alias("_known"),
         )
         .repartition("_part")
         .sortWithinPartitions("_part", "_line")
@@ -167,5 +184,5 @@ def allocate(
     folded = folded_in.mapInPandas(_fold, FOLD_SCHEMA).withColumnRenamed("rule", "alloc_rule")
     exact = over.join(folded, over[order] == folded["_line"]).drop("_line")
 
-    helper = ["_static", "_dkey", "_repeats", "_takes", "_q", "_before", "_max_incl"]
+    helper = ["_static", "_dkey", "_repeats", "_takes", "_taken_at", "_q", "_before", "_max_incl", "_short_at", "_short_before"]
     return plain.drop(*helper).unionByName(exact.drop(*helper))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import AS_OF, instant
 from mercato.functions.text import key
+from mercato.sources import snapshot
 
 
 def merge_rates(current: DataFrame, batch: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -32,3 +33,9 @@ def merge_rates(current: DataFrame, batch: DataFrame, as_of: dt.datetime = AS_OF
         F.coalesce("b_rate", "c_rate").alias("rate"),
         F.when(changed, instant(as_of)).otherwise(F.col("c_at")).alias("updated_at"),
     )
+
+
+def update_rates(spark: SparkSession, current: DataFrame, batch: DataFrame, as_of: dt.datetime = AS_OF,
+                 out: str | None = None) -> DataFrame:
+    """``merge_rates``, with the merged table written as a new snapshot version and read back."""
+    return snapshot.publish(spark, "update-rates", {"fx_rates": merge_rates(current, batch, as_of)}, out)["fx_rates"]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import key, key_join
 from mercato.plans.market import Market, matches
+from mercato.session import checkpoint_dir
 from mercato.sources import snapshot
 from mercato.sources.feeds import KEYS
 
@@ -97,9 +98,8 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     for child, ccols, parent, pcols in FOREIGN_KEYS:
         rows = m.feeds.rows(child)
         rows = rows.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ccols]))
-        pk = m.feeds.raw(parent).select(*[key(c).alias(f"_pk{i}") for i, c in enumerate(pcols)]).distinct()
-        cond = reduce(lambda a, b: a & b, [key(c) == F.col(f"_pk{i}") for i, c in enumerate(ccols)])
-        missing = rows.join(pk, cond, "left_anti")
+        parents = m.feeds.raw(parent).select(*[F.col(c).alias(f"_pk{i}") for i, c in enumerate(pcols)])
+        missing = key_join(rows, parents, [(c, f"_pk{i}") for i, c in enumerate(ccols)], "left_anti")
         frames.append(
             missing.groupBy(F.concat_ws(KEY_SEPARATOR, *[F.col(c) for c in ccols]).alias("missing_value"))
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -109,9 +109,11 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames).orderBy("child_table", "child_column", "missing_value")
 
 
-def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct child values that match a parent key only as text keys, with the parent's
-    spelling to rewrite them to."""
+def resolve_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct child values that match a parent key only as text keys, with the parent's spelling.
+
+    All child tables are written with their keys in that spelling, as one snapshot version, so that later
+    jobs join them by plain equality."""
     m = Market(spark, root)
     frames = []
     for child, ccol, parent, pcol in RESOLVED_KEYS:
@@ -122,7 +124,14 @@ def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("value") != F.col("resolved"))
             .select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), "value", "resolved")
         )
-    return _union(frames).orderBy("child_table", "child_column", "value")
+    checkpoint_dir(spark)
+    resolved = _union(frames).checkpoint()
+    tables: dict[str, DataFrame] = {}
+    for child, ccol, _, _ in RESOLVED_KEYS:
+        df = tables[child] if child in tables else m.feeds.firsts(child).drop("_seq")
+        tables[child] = rewrite_keys(df, ccol, resolved.where((F.col("child_table") == child) & (F.col("child_column") == ccol)))
+    snapshot.publish(spark, "resolve-keys", tables, out)
+    return resolved
 
 
 DELETE_COUNTRY = "Aldoria"

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import day_boundaries
 from mercato.functions.text import fold_label, key, key_join
 from mercato.plans.market import Market
+from mercato.session import checkpoint_dir
+from mercato.sources import snapshot
 from mercato.sources.feeds import Feeds
 
 
 @dataclass
 class ShipmentEvents:
-    checked: DataFrame  # every event: ingest_seq, tracking_number, kind, accepted, rule
+    checked: DataFrame  # every event: its columns, _first_seq (its shipment's insert), kind, accepted, rule
     final: DataFrame  # one row per accepted shipment
 
 
@@ -74,19 +76,27 @@ def shipment_events(feeds: Feeds) -> ShipmentEvents:
         .unionByName(upd.select(*cols, F.lit("update").alias("kind")))
         .withColumn("accepted", F.col("rule").isNull())
     )
-    final = (
+    return ShipmentEvents(checked=checked, final=current_shipments(checked))
+
+
+def current_shipments(checked: DataFrame) -> DataFrame:
+    """One row per accepted shipment, as its last accepted event left it."""
+    return (
         checked.filter(F.col("accepted"))
         .groupBy("_first_seq")
         .agg(F.max_by(F.struct("tracking_number", "order_code", "carrier_name", "shipped_at", "delivered_at"),
                       "ingest_seq").alias("_s"))
         .select("_s.*")
     )
-    return ShipmentEvents(checked=checked.drop("_first_seq"), final=final)
 
 
-def ingest_shipments(spark: SparkSession, root: str) -> DataFrame:
-    """Current row of every accepted shipment after applying the event feed."""
-    return Market(spark, root).shipments.orderBy("tracking_number")
+def ingest_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current row of every accepted shipment after applying the event feed. That table and the refused
+    inserts and updates, with their rule, are written as a snapshot version."""
+    checkpoint_dir(spark)
+    checked = shipment_events(Feeds(spark, root)).checked.checkpoint()
+    return snapshot.publish(spark, "ingest-shipments", {
+        "shipments": current_shipments(checked), "quarantine": checked.filter("not accepted").drop("_first_seq")}, out)["shipments"]
 
 
 def _by_carrier(m: Market) -> DataFrame:

@@ -19,9 +19,9 @@ from mercato.sources.feeds import Feeds
 
 
 class Market:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.feeds = Feeds(spark, root)
+        self.feeds = Feeds(spark, root, given)
 
     # ---- pricing -------------------------------------------------------------------------
     @cached_property

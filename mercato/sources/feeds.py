@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mercato.functions.text import key
 
@@ -66,6 +67,18 @@ SCHEMAS: dict[str, str] = {
         "product_sku string, user_email string, rating int, comment string, created_at timestamp, "
         "ingest_seq bigint"
     ),
+    "order_returns": (
+        "order_code string, stock_control_unit string, quantity int, returned_at timestamp, ingest_seq bigint"
+    ),
+}
+
+# What a column holds when a batch leaves it out. An explicit null is not replaced.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "products": {"total_sold": 0},
+    "product_variants": {"stock_number": 0, "base_currency": "USD"},
+    "shop_orders": {"total_amount": 0, "order_status": "OK"},
+    "order_lines": {"quantity": 1, "unit_price": 0, "customer_currency": "USD", "unit_price_customer": 0},
+    "payments": {"currency": "USD", "refund_amount": 0},
 }
 
 # Business key of each feed (the unique columns of the marketplace model).
@@ -96,6 +109,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def with_defaults(batch: DataFrame, name: str) -> DataFrame:
+    """``batch`` with all columns of feed ``name``, typed as declared. A column that the batch leaves
+    out takes its default, or null where none is declared; null values of other columns stay null."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    value = lambda f: F.col(f.name) if f.name in batch.columns else F.lit(DEFAULTS.get(name, {}).get(f.name))
+    return batch.select(*(value(f).cast(f.dataType).alias(f.name) for f in declared))
+
+
 def first_per_key(df: DataFrame, cols: list[str], order: str = "ingest_seq") -> DataFrame:
     """Keep the row with the lowest ``order`` per key, keys compared as text keys.
 
@@ -110,11 +131,12 @@ def first_per_key(df: DataFrame, cols: list[str], order: str = "ingest_seq") ->
 
 
 class Feeds:
-    """The twelve raw feeds under one root folder."""
+    """The raw feeds under one root folder. A table in ``given`` takes the place of its feed."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given = given or {}
         self._memo: dict[tuple[str, str], DataFrame] = {}
 
     def _cached(self, kind: str, name: str, build):
@@ -125,7 +147,8 @@ class Feeds:
 
     def raw(self, name: str) -> DataFrame:
         def build():
-            df = read_table(self.spark, self.root, name)
+            df = self.given.get(name)
+            df = df if df is not None else read_table(self.spark, self.root, name)
             if name in FILE_ORDERED:
                 # Single-file reference tables: the id grows with file position.
                 df = df.withColumn("_seq", F.monotonically_increasing_id())
