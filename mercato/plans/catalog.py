@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.dates import AS_OF, instant
+from mercato.functions.dates import AS_OF, instant, utc_day
 from mercato.functions.text import contains_ci_ai, key, key_join
+from mercato.plans.ingest import Intake
 from mercato.plans.market import Market, matches
 from mercato.session import checkpoint_dir
 from mercato.sources import snapshot
@@ -201,3 +202,54 @@ def delete_brand(spark: SparkSession, root: str, brand: str = DELETED_BRAND, out
     hit = F.coalesce(matches("brand_name", brand), F.lit(False))
     kept = products.withColumn("brand_name", F.when(~hit, F.col("brand_name")))
     return snapshot.publish(spark, "delete-brand", {"products": kept}, out)["products"].select("product_sku", "brand_name")
+
+
+def publish_price_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every accepted variant's price in each currency that buyers pay in and for which there is a rate from
+    the merchant's currency. Rates are never inverted or chained. The list is written split by currency."""
+    i = Intake(Market(spark, root))
+    paid_in = i.feeds.firsts("country_currency").groupBy(key("currency_code").alias("_key")).agg(
+        F.min_by("currency_code", "_seq").alias("currency")).drop("_key")
+    fx = i.feeds.firsts("fx_rates").select(F.col("from_currency").alias("_from"), F.col("to_currency").alias("_to"), "rate")
+    rates = key_join(fx, paid_in, [("_to", "currency")], broadcast_right=True)
+    prices = key_join(i.accepted_variants.select("stock_control_unit", "price", "base_currency"), rates,
+                      [("base_currency", "_from")], broadcast_right=True).select(
+        "stock_control_unit", "currency", F.round(F.col("price") * F.col("rate"), 2).cast("decimal(22,2)").alias("price"))
+    return snapshot.publish(spark, "price-list", {"prices": prices}, out, ["currency", "stock_control_unit"])["prices"].select(
+        "stock_control_unit", "currency", "price")
+
+
+#: How much the latest week counts in a demand forecast.
+SMOOTHING = 0.1
+
+
+def forecast_demand(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Units that each variant is expected to sell in the coming week: the chance that it sells at all times
+    the usual quantity, both smoothed week by week (Croston's method, which suits slow sellers).
+
+    A variant's history runs from the week of its first sold line to the last whole week before ``as_of``;
+    weeks begin on Monday (UTC). Lines are summed to weeks first, so a variant has at most one row a week.
+    """
+    def week(day: Column) -> Column:
+        return F.floor((day + 3) / 7).cast("int")  # 1970-01-01 was a Thursday
+
+    last = week(utc_day(instant(as_of))) - 1
+    weekly = Market(spark, root).sold.groupBy("v_stock_control_unit", week(utc_day(F.col("o_created_at"))).alias("_week")).agg(
+        F.sum("quantity").cast("double").alias("_units")).where(F.col("_week") <= last)
+    history = weekly.groupBy(F.col("v_stock_control_unit").alias("stock_control_unit")).agg(
+        F.min("_week").alias("_first"), F.map_from_entries(F.collect_list(F.struct("_week", "_units"))).alias("_by_week"),
+        F.count_if(F.col("_units") > 0).cast("int").alias("selling_weeks"),
+        F.avg(F.when(F.col("_units") > 0, F.col("_units"))).alias("_mean")).where("selling_weeks > 0")
+    history = history.withColumn("weeks", last - F.col("_first") + 1)
+    state = lambda chance, size: F.struct(chance.alias("chance"), size.alias("size"))
+
+    def step(before: Column, at: Column) -> Column:
+        units = F.coalesce(F.try_element_at("_by_week", at), F.lit(0.0))
+        smooth = lambda new, old: SMOOTHING * new + (1 - SMOOTHING) * old
+        return state(smooth(F.when(units > 0, 1.0).otherwise(0.0), before["chance"]),
+                     F.when(units > 0, smooth(units, before["size"])).otherwise(before["size"]))
+
+    end = F.aggregate(F.sequence("_first", last), state(F.col("selling_weeks") / F.col("weeks"), F.col("_mean")), step)
+    return history.withColumn("_end", end).select(
+        "stock_control_unit", "weeks", "selling_weeks", "_end.chance", "_end.size",
+        (F.col("_end.chance") * F.col("_end.size")).alias("forecast"))

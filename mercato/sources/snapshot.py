@@ -23,10 +23,16 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
 
-def write_table(df: DataFrame, root: str, version: str, name: str) -> DataFrame:
-    """Write one table of a snapshot version and return it read back (lineage cut)."""
+def write_table(df: DataFrame, root: str, version: str, name: str, split_by: list[str] | None = None) -> DataFrame:
+    """Write one table of a snapshot version and return it read back (lineage cut).
+
+    With ``split_by`` the table gets a folder for each value of the first of these columns. Rows are dealt
+    out by ranges of all of them, so a frequent value is written by several tasks and a rare one by one."""
     path = f"{version_path(root, version)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    if split_by:
+        df.repartitionByRange(*split_by).write.mode("overwrite").partitionBy(split_by[0]).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -76,12 +82,13 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def write_version(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: str | None = None,
-                  base: str | None = None, added: dict[str, DataFrame] | None = None) -> str:
+                  base: str | None = None, added: dict[str, DataFrame] | None = None,
+                  split_by: list[str] | None = None) -> str:
     """Write ``tables`` as one new complete version under ``root`` (marker last); returns it. ``base`` and
-    ``added``: see ``mark_complete``."""
+    ``added``: see ``mark_complete``; ``split_by``: see ``write_table``."""
     version, added = version or new_version(), added or {}
     for name, df in {**tables, **added}.items():
-        write_table(df, root, version, name)
+        write_table(df, root, version, name, split_by)
     mark_complete(spark, root, version, list(tables), base, list(added))
     return version
 
@@ -92,13 +99,14 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{job}"
 
 
-def publish(spark: SparkSession, job: str, tables: dict[str, DataFrame], out: str | None = None) -> dict[str, DataFrame]:
+def publish(spark: SparkSession, job: str, tables: dict[str, DataFrame], out: str | None = None,
+            split_by: list[str] | None = None) -> dict[str, DataFrame]:
     """Write what ``job`` produced as one new complete version and return the tables read back.
 
-    The version goes under ``out``, by default the job's own folder.
+    The version goes under ``out``, by default the job's own folder. ``split_by``: see ``write_table``.
     """
     out = out or job_folder(spark, job)
-    version = write_version(spark, tables, out)
+    version = write_version(spark, tables, out, split_by=split_by)
     return {name: read_table(spark, out, version, name) for name in tables}
 
 
