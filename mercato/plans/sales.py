@@ -322,15 +322,20 @@ def sales_cube(spark: SparkSession, root: str, currency: str = "ALD") -> DataFra
     return cube.filter(F.col("month").isNotNull() | (F.col("_all_months") == 1)).drop("_all_months")
 
 
+def _baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Every product of every order once, with the buyer."""
+    checkpoint_dir(spark)
+    return Market(spark, root).sold.select("u_email", "o_order_code", "p_product_sku").distinct().checkpoint()
+
+
 def bought_together(spark: SparkSession, root: str, min_orders: int = 3) -> DataFrame:
-    """Pairs of products that at least ``min_orders`` orders contain together, with their lift.
+    """Pairs of products that at least ``min_orders`` orders contain together, with their lift."""
+    return _pairs(_baskets(spark, root), min_orders)
 
-    Products in fewer orders than that cannot be in such a pair, so they leave before orders are
-    paired with themselves. Pairs arise within one order only and are counted map-side.
-    """
-    baskets = Market(spark, root).sold.select("o_order_code", "p_product_sku").distinct()
-    checkpoint_dir(spark)
-    baskets = baskets.checkpoint()
+
+def _pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
+    """Products in fewer orders than ``min_orders`` cannot be in such a pair, so they leave before orders
+    are paired with themselves. Pairs arise within one order only and are counted map-side."""
     n = baskets.select("o_order_code").distinct().count()
     per = baskets.groupBy("p_product_sku").agg(F.count(F.lit(1)).alias("_in")).filter(F.col("_in") >= min_orders)
     common = baskets.join(per, "p_product_sku")
@@ -343,3 +348,25 @@ def bought_together(spark: SparkSession, root: str, min_orders: int = 3) -> Data
         .select("product_sku_a", "product_sku_b", "orders",
                 (F.col("orders").cast("double") * n / (F.col("_in_a").cast("double") * F.col("_in_b"))).alias("lift"))
     )
+
+
+def recommend_products(spark: SparkSession, root: str, min_orders: int = 3, companions: int = 10, most: int = 5) -> DataFrame:
+    """Up to ``most`` products for every shopper that go with what they bought.
+
+    A product's companions are the ``companions`` products with the highest lift to it, then with more
+    shared orders, then with the smaller SKU. A companion that the shopper never bought scores the orders
+    it shares with each product they did buy. So a purchase leads to a fixed number of candidates at most,
+    however popular the product is.
+    """
+    baskets = _baskets(spark, root)
+    pairs = _pairs(baskets, min_orders)
+    both = pairs.select(F.col("product_sku_a").alias("_bought"), F.col("product_sku_b").alias("product_sku"), "orders", "lift").unionByName(
+        pairs.select(F.col("product_sku_b").alias("_bought"), F.col("product_sku_a").alias("product_sku"), "orders", "lift"))
+    closest = Window.partitionBy("_bought").orderBy(F.desc("lift"), F.desc("orders"), "product_sku")
+    close = both.withColumn("_place", F.row_number().over(closest)).where(F.col("_place") <= companions)
+
+    bought = baskets.select(F.col("u_email").alias("email"), F.col("p_product_sku").alias("_bought")).distinct()
+    scored = bought.join(close, "_bought").groupBy("email", "product_sku").agg(F.sum("orders").alias("score"))
+    new = scored.join(bought.withColumnRenamed("_bought", "product_sku"), ["email", "product_sku"], "left_anti")
+    best = Window.partitionBy("email").orderBy(F.desc("score"), "product_sku")
+    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("email", "product_sku", "score", "rank")
