@@ -59,3 +59,9 @@ def test_line_scan_is_pruned(spark, small_root):
 def test_reference_tables_are_broadcast(spark, small_root):
     plan = plan_of(sales.price_order_items(spark, small_root))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_sold_lines_are_looked_up_and_not_sorted_for_nothing(spark, small_root):
+    plan = plan_of(sales.sold_variants(spark, small_root))
+    assert "WindowGroupLimit" not in plan  # a sort of all rows before the shuffle
+    assert "ShuffledHashJoin" in plan
