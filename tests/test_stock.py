@@ -89,3 +89,13 @@ def test_stock_is_conserved(spark, small_root):
     bad = (opening.join(closing, "stock_control_unit").join(taken, "stock_control_unit", "left")
            .filter(F.col("opening").cast("bigint") != F.col("closing") + F.coalesce("taken", F.lit(0))))
     assert bad.count() == 0
+
+
+def test_repeated_keys_are_found_in_one_shuffle(spark, capsys):
+    rows = [(1, "v", 5, 1, "bad_tax", "a"), (2, "v", 5, 1, None, "a"), (3, "v", 5, 1, None, "a"), (4, "w", 5, 1, None, "a")]
+    lines = spark.createDataFrame(rows, SCHEMA).withColumnsRenamed({"static": "_static", "okey": "_dkey"})
+    marked = stock._with_takers(lines, "variant", "seq")
+    marked.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    got = {r["seq"]: (r["_repeats"], r["_takes"], r["_taken_at"]) for r in marked.collect()}
+    assert got == {1: (True, False, 2), 2: (True, True, 2), 3: (True, False, 2), 4: (False, True, 4)}
