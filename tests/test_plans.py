@@ -65,3 +65,8 @@ def test_sold_lines_are_looked_up_and_not_sorted_for_nothing(spark, small_root):
     plan = plan_of(sales.sold_variants(spark, small_root))
     assert "WindowGroupLimit" not in plan  # a sort of all rows before the shuffle
     assert "ShuffledHashJoin" in plan
+
+
+def test_lines_are_shuffled_once_by_variant_and_once_by_order(spark, small_root):
+    steps = plan_of(sales.price_order_items(spark, small_root)).split("\n\n")
+    assert sum("Exchange\n" in step and "quantity#" in step for step in steps) == 2
